@@ -38,7 +38,8 @@ def drop_null_id(df: DataFrame, keys: Sequence[str] = PATIENT_KEY) -> DataFrame:
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str] = PATIENT_KEY) -> DataFrame:
-    return latest_per_key(df, keys)
+    """One row per key: the latest delivered version (ranked on the other columns when arrival is in the key)."""
+    return latest_per_key(df, keys, None if "delivered_at" in keys else "delivered_at")
 
 
 def drop_identifiers(df: DataFrame, cols: Sequence[str] = IDENTIFIERS, strict: bool = True) -> DataFrame:
@@ -77,9 +78,14 @@ CLEANING_STEPS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 
-def clean_patients(df: DataFrame) -> DataFrame:
-    """Apply every cleaning step in order: one row per surviving patient Id."""
-    for _, step in CLEANING_STEPS:
+def clean_patients(df: DataFrame, keys: Sequence[str] = PATIENT_KEY) -> DataFrame:
+    """Apply every cleaning step in order: one row per surviving patient Id.
+
+    With `keys` extended by delivery columns (``Id, source_file,
+    delivered_at``), each delivery is cleaned on its own in the same pass.
+    """
+    df = keep_latest(drop_null_id(df, PATIENT_KEY), keys)
+    for _, step in CLEANING_STEPS[2:]:
         df = step(df)
     return df
 
