@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,17 @@ def ingest_bronze(
     spark: SparkSession, landing: str, lake_root: str, at: dt.datetime | None = None, feeds: dict[str, Feed] = FEEDS
 ) -> DataFrame:
     """Load every file under ``<landing>/<feed>/`` into ``bronze_<feed>``; one status row per feed."""
-    at, lake, statuses = utc(at), Lake(spark, lake_root), []
-    for name, feed in feeds.items():
+    at, lake = utc(at), Lake(spark, lake_root)
+
+    def one(name: str, feed: Feed) -> tuple:
         try:
-            n = ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at)
-            statuses.append((name, "ok", n, None))
+            return name, "ok", ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at), None
         except Exception as exc:  # one failing feed must not stop the others
             log.error("bronze ingest of %s failed: %s", name, exc)
-            statuses.append((name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            return name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"
+
+    # Feeds are independent Spark jobs; submitting them together lets the
+    # scheduler fill the cluster when one feed alone would not.
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        statuses = list(pool.map(lambda item: one(*item), feeds.items()))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
