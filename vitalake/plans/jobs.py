@@ -263,6 +263,3 @@ def polypharmacy_patients(spark: SparkSession, folder: str) -> DataFrame:
 def patient_identity_links(spark: SparkSession, folder: str) -> DataFrame:
     return identity_links(latest_patient_versions(spark, folder))
 
-
-def patient_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return violations.patient_rule_violations(inputs.feed(spark, folder, "patients"))

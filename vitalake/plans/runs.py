@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.operators.cleaning import clean_patients
 from vitalake.operators.graph import ensure_checkpoint_dir
 from vitalake.operators.versions import latest_per_key
+from vitalake.operators.violations import split_quarantine
 from vitalake.plans import gold as gold_plan
 from vitalake.plans import inputs
 from vitalake.plans.lineage import stamp_load_time, utc
@@ -92,6 +93,21 @@ def silver_medications_append(spark: SparkSession, folder: str, lake_root: str |
     return lake.read("silver_medications")
 
 
+def patient_rule_violations(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine patient rows breaking a quality rule, written apart from the rows that pass.
+
+    One pass flags every row with the sorted names of the rules it breaks;
+    flagged rows go to ``quarantine_patients`` (with their reasons, so a
+    steward can fix and replay them) and the others to
+    ``screened_patients``.  Returns the quarantine list.
+    """
+    lake = Lake(spark, lake_root or fresh_lake(spark))
+    passed, held = split_quarantine(inputs.feed(spark, folder, "patients"))
+    lake.publish(held, "quarantine_patients")
+    lake.publish(passed, "screened_patients")
+    return lake.read("quarantine_patients").select("Id", "source_file", "delivered_at", "reasons")
+
+
 def build_gold_star(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     return gold_plan.build_star(spark, inputs.feed(spark, folder, "patients"), inputs.feed(spark, folder, "encounters"),
                                 inputs.feed(spark, folder, "medications"), lake_root or fresh_lake(spark))
