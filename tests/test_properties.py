@@ -150,3 +150,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = latest_per_key(enc, ["Id"])
     b = latest_per_key(enc.repartition(13, "PATIENT").sortWithinPartitions(F.rand(3)), ["Id"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300), st.booleans()), min_size=1, max_size=50))
+def test_first_after(spark, rows):
+    from vitalake.operators.sweeps import first_after
+    q = [(g, t, i) for i, (g, t, is_q) in enumerate(rows) if is_q]
+    tg = [(g, t) for g, t, is_q in rows if not is_q]
+    if not q:
+        return
+    qdf = spark.createDataFrame(q, "g string, t int, i int")
+    tdf = spark.createDataFrame(tg or [("zz", 0)], "g string, t int")
+    got = {r["i"]: r["nxt"] for r in first_after(qdf, tdf, ["g"], "t", "nxt", lambda c: (c / 40).cast("int")).collect()}
+    want = {i: min([u for h, u in tg if h == g and u > t], default=None) for g, t, i in q}
+    assert got == want

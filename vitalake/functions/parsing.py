@@ -38,20 +38,19 @@ def parse_utc_time(c: str | Column) -> Column:
     return F.when(c.rlike(UTC_TIME_SHAPE), F.try_to_timestamp(c, F.lit(UTC_TIME_PATTERN)))
 
 
-def utc_date(c: str | Column) -> Column:
-    """UTC calendar date of a valid instant text; null otherwise.
+def date_of_instant(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, computed from epoch seconds (independent of the session zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
 
-    The date is read from the text itself, which is already in UTC, so the
-    result is the same under any session time zone.
-    """
-    c = _col(c)
-    return F.when(parse_utc_time(c).isNotNull(), F.to_date(F.substring(c, 1, 10), DATE_PATTERN))
+
+def utc_date(c: str | Column) -> Column:
+    """UTC calendar date of a valid instant text; null otherwise (the text is parsed once)."""
+    return date_of_instant(parse_utc_time(c))
 
 
 def utc_year(c: str | Column) -> Column:
     """Calendar year (UTC) of a valid instant text as int; null otherwise."""
-    c = _col(c)
-    return F.when(parse_utc_time(c).isNotNull(), F.substring(c, 1, 4).cast("int"))
+    return F.year(utc_date(c)).cast("int")
 
 
 def date_key(d: Column) -> Column:

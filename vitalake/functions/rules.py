@@ -63,12 +63,22 @@ def death_before_birth(birth: str = "BIRTHDATE", death: str = "DEATHDATE") -> Co
     return F.coalesce(parse_date(death) < parse_date(birth), F.lit(False))
 
 
+def extract_pattern(c: str | Column, pattern: str, group: int = 1) -> Column:
+    """The `group` captured by `pattern` (Java regex), or the empty string when it does not match."""
+    return F.regexp_extract(_col(c), pattern, group)
+
+
+def violates_pattern(c: str | Column, pattern: str) -> Column:
+    """Non-null value that `pattern` does not match (use ^ and \\z anchors for whole-value shapes)."""
+    c = _col(c)
+    return F.coalesce(c.isNotNull() & ~c.rlike(pattern), F.lit(False))
+
+
 def ssn_extract(c: str | Column) -> Column:
     """The eleven-character SSN when well formed, else the empty string (null stays null)."""
-    return F.regexp_extract(_col(c), SSN_PATTERN, 1)
+    return extract_pattern(c, SSN_PATTERN, 1)
 
 
 def malformed_ssn(c: str | Column = "SSN") -> Column:
     """Non-null SSN that is not well formed."""
-    c = _col(c)
-    return F.coalesce(c.isNotNull() & ~c.rlike(SSN_PATTERN), F.lit(False))
+    return violates_pattern(c, SSN_PATTERN)

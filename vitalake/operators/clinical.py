@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.parsing import parse_date, parse_utc_time, utc_date, utc_year
 from vitalake.functions.text import lower_trim
 from vitalake.operators.quantiles import approx_quantiles
-from vitalake.operators.sweeps import month_bucket, running_sum
+from vitalake.operators.sweeps import first_after, month_bucket, running_sum
 
 DAY_SECONDS = 86_400
 AGE_REFERENCE = dt.date(2024, 12, 31)
@@ -91,22 +91,17 @@ def inpatient_length_of_stay(enc: DataFrame) -> DataFrame:
 def readmissions(enc: DataFrame, window_days: int = 30) -> DataFrame:
     """Each inpatient stay with the next inpatient admission of the patient strictly after its discharge.
 
-    Discharges and admissions are merged into one time line per patient;
-    for a discharge, the next admission is the first admission event after
-    it.  At equal times the admission sorts first, so an admission at the
-    very instant of discharge is not "after" it.  Only inpatient visits
-    enter the window, a small share of all encounters.
+    The next admission is found by `first_after`, bucketed by month, so a
+    patient id shared by a very large number of stays (a placeholder id in
+    dirty data, say) is still spread over many tasks.  Only inpatient visits
+    enter the search, a small share of all encounters.
     """
     inp = _inpatient(enc).select("Id", "PATIENT", parse_utc_time("START").alias("__s"),
                                  parse_utc_time("STOP").alias("__e"))
     stays = inp.where(F.col("__s").isNotNull() & F.col("__e").isNotNull()).select(
-        "Id", "PATIENT", F.col("__e").alias("__t"), F.lit(1).alias("__kind"), F.lit(None).cast("timestamp").alias("__adm"))
-    adms = inp.where(F.col("__s").isNotNull()).select(
-        F.lit(None).cast("string").alias("Id"), "PATIENT", F.col("__s").alias("__t"), F.lit(0).alias("__kind"),
-        F.col("__s").alias("__adm"))
-    line = stays.unionByName(adms)
-    after = Window.partitionBy("PATIENT").orderBy("__t", "__kind").rowsBetween(1, Window.unboundedFollowing)
-    line = line.withColumn("__next", F.min("__adm").over(after)).where(F.col("__kind") == 1)
+        "Id", "PATIENT", F.col("__e").alias("__t"))
+    adms = inp.where(F.col("__s").isNotNull()).select("PATIENT", F.col("__s").alias("__t"))
+    line = first_after(stays, adms, ["PATIENT"], "__t", "__next")
     gap = F.unix_seconds(F.col("__next")) - F.unix_seconds(F.col("__t"))
     return line.select(
         "Id", "PATIENT", F.col("__t").alias("STOP"), (gap / F.lit(DAY_SECONDS)).cast("bigint").alias("days_to_readmission"),

@@ -10,7 +10,7 @@ events spread over many buckets is therefore processed by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,3 +44,29 @@ def running_sum(
 def month_bucket(ts: Column) -> Column:
     """Months since 1970 of a timestamp, a bucket key that grows with time."""
     return ((F.year(ts) - 1970) * 12 + F.month(ts)).cast("int")
+
+
+def first_after(queries: DataFrame, targets: DataFrame, groups: Sequence[str], time: str, out: str,
+                bucket: Callable[[Column], Column] = month_bucket) -> DataFrame:
+    """Add `out` to each query row: the earliest target `time` of its group strictly after its own `time`.
+
+    Inside the query's bucket a window finds the next target; targets in
+    later buckets are summarized by their minimum per (group, bucket) and a
+    window over those few rows per group gives the minimum of all later
+    buckets.  A target at exactly the query's time is not "after" it.
+    """
+    groups = list(groups)
+    q = queries.withColumns({"__b": bucket(F.col(time)), "__kind": F.lit(1)})
+    t = targets.select(*groups, time).withColumns({"__b": bucket(F.col(time)), "__kind": F.lit(0)})
+    both = q.unionByName(t, allowMissingColumns=True)
+    following = Window.partitionBy(*groups, "__b").orderBy(time, "__kind").rowsBetween(1, Window.unboundedFollowing)
+    near = both.withColumn("__near", F.min(F.when(F.col("__kind") == 0, F.col(time))).over(following)).where(
+        F.col("__kind") == 1)
+    mins = t.groupBy(*groups, "__b").agg(F.min(time).alias("__m")).withColumn("__kind", F.lit(0))
+    marks = q.select(*groups, "__b").distinct().withColumns({"__m": F.lit(None).cast(mins.schema["__m"].dataType),
+                                                             "__kind": F.lit(1)})
+    later_rows = Window.partitionBy(*groups).orderBy("__b", "__kind").rowsBetween(1, Window.unboundedFollowing)
+    later = mins.unionByName(marks).withColumn("__later", F.min("__m").over(later_rows)).where(
+        F.col("__kind") == 1).select(*groups, "__b", "__later")
+    return near.join(later, groups + ["__b"], "left").withColumn(out, F.least("__near", "__later")).drop(
+        "__b", "__kind", "__near", "__later")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.functions.parsing import date_of_instant
+
 INGESTED_AT = "ingested_at"
 INGEST_DATE = "ingest_date"
 LOADED_AT = "loaded_at"
@@ -31,7 +33,7 @@ def instant(at: dt.datetime) -> Column:
 
 def utc_date_of(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+    return date_of_instant(ts)
 
 
 def add_bronze_lineage(df: DataFrame, at: dt.datetime) -> DataFrame:
