@@ -63,8 +63,8 @@ def refresh_fact(spark: SparkSession, patients: DataFrame, encounters: DataFrame
     repeated.
     """
     lake = Lake(spark, lake_root)
-    commits = lake.commits(STATE)
-    horizon = commits[-1]["horizon"] if commits else None
+    last = lake.last_commit(STATE)
+    horizon = last["horizon"] if last else None
     new_enc = encounters if horizon is None else encounters.where(F.unix_micros("delivered_at") > F.lit(horizon))
     if until is not None:
         bound = F.lit(epoch_micros(until))

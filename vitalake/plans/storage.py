@@ -84,6 +84,11 @@ class Lake:
         base = f"{self.path(table)}/{COMMITS}"
         return [json.loads(self._read_text(f"{base}/{n}")) for n in self._list(base) if n.endswith(".json")]
 
+    def last_commit(self, table: str) -> dict | None:
+        """The commit record of the current version, or None before the first publish."""
+        v = self.version(table)
+        return json.loads(self._read_text(f"{self.path(table)}/{COMMITS}/{v:08d}.json")) if v else None
+
     def version(self, table: str) -> int:
         names = [n for n in self._list(f"{self.path(table)}/{COMMITS}") if n.endswith(".json")]
         return int(names[-1].split(".")[0]) if names else 0

@@ -12,8 +12,9 @@ stateful operators), which is not this rule.  So each micro-batch is
 handled in ``foreachBatch``: the stream's only state is one number, the
 running maximum event time, kept in the commit record of the batch that
 produced it.  Every batch appends its per-day on-time and late counts as a
-new version tagged with its batch id; a replayed batch finds its id already
-committed and is skipped.  The final counts are per-day sums of the
+new version tagged with its batch id; Spark numbers batches in order, so a
+replayed batch finds its id at or below the last committed one and is
+skipped.  The final counts are per-day sums of the
 appended partial counts, a small aggregation.
 """
 
@@ -45,10 +46,10 @@ def batch_counts(batch: DataFrame, watermark_us: int | None) -> DataFrame:
 
 
 def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedelta) -> None:
-    commits = lake.commits(TABLE)
-    if any(c.get("batch_id") == batch_id for c in commits):
+    last = lake.last_commit(TABLE)
+    if last is not None and last["batch_id"] >= batch_id:
         return
-    seen = commits[-1]["max_event_us"] if commits else None
+    seen = last["max_event_us"] if last else None
     watermark = None if seen is None else seen - delay // dt.timedelta(microseconds=1)
     batch = batch.persist()
     top = batch.agg(F.max(F.unix_micros(parse_utc_time("START")))).first()[0]
