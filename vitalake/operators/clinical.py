@@ -108,6 +108,35 @@ def readmissions(enc: DataFrame, window_days: int = 30) -> DataFrame:
         (F.col("__next").isNotNull() & (gap <= F.lit(window_days * DAY_SECONDS))).alias("readmitted"))
 
 
+def readmission_rate_by_organization(enc: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per organization of the index stay: inpatient stays, stays readmitted within the window, and the rate."""
+    stays = readmissions(enc, window_days).join(
+        enc.select("Id", F.col("ORGANIZATION").alias("organization")), "Id")
+    return stays.groupBy("organization").agg(
+        F.count(F.lit(1)).alias("index_stays"), F.count_if("readmitted").alias("readmitted_stays")).withColumn(
+        "readmission_rate", F.col("readmitted_stays") / F.col("index_stays"))
+
+
+def condition_duration_by_code(cond: DataFrame) -> DataFrame:
+    """Per condition code: active and resolved conditions, and the mean and longest duration of resolved ones.
+
+    A condition is resolved when START and STOP are valid dates with STOP not
+    before START; it is active when STOP is null.  Durations are in days.
+    """
+    start, stop = parse_date("START"), parse_date("STOP")
+    resolved = start.isNotNull() & stop.isNotNull() & (stop >= start)
+    days = F.when(resolved, F.datediff(stop, start))
+    return cond.groupBy(F.col("CODE").alias("code")).agg(
+        F.count_if(F.col("STOP").isNull()).alias("active"), F.count_if(resolved).alias("resolved"),
+        F.avg(days).alias("mean_days"), F.max(days).cast("bigint").alias("max_days"))
+
+
+def encounter_class_variants(encounters: DataFrame) -> DataFrame:
+    """Every raw encounter class spelling with its normalized class and row count (nulls as their own value)."""
+    return encounters.groupBy(F.col("ENCOUNTERCLASS").alias("raw_class")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "raw_class", lower_trim("raw_class").alias("encounter_class"), "rows")
+
+
 def active_conditions(cond: DataFrame, on_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     on = F.lit(on_date)
     start, stop = parse_date("START"), parse_date("STOP")

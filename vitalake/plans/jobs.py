@@ -228,6 +228,18 @@ def readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
     return clinical.readmissions(inputs.latest_encounters(spark, folder))
 
 
+def readmission_rate_by_organization(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.readmission_rate_by_organization(inputs.latest_encounters(spark, folder))
+
+
+def condition_duration_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.condition_duration_by_code(inputs.latest_conditions(spark, folder))
+
+
+def encounter_class_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.encounter_class_variants(inputs.feed(spark, folder, "encounters"))
+
+
 def active_conditions_on_date(spark: SparkSession, folder: str, on_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     return clinical.active_conditions(inputs.latest_conditions(spark, folder), on_date)
 

@@ -318,6 +318,21 @@ MORTALITY_BY_YEAR = (
     f"SELECT CAST(year(DEATHDATE) AS INTEGER) AS death_year, GENDER AS gender, CAST(count(*) AS BIGINT) AS deaths, "
     f"avg((DEATHDATE - BIRTHDATE) / 365.25) AS mean_age_years FROM {CLEAN} WHERE DEATHDATE IS NOT NULL GROUP BY ALL")
 
+READMISSION_RATE_BY_ORGANIZATION = (
+    f"SELECT e.ORGANIZATION AS organization, CAST(count(*) AS BIGINT) AS index_stays, "
+    f"CAST(count(*) FILTER (WHERE r.readmitted) AS BIGINT) AS readmitted_stays, "
+    f"count(*) FILTER (WHERE r.readmitted) / count(*) AS readmission_rate "
+    f"FROM ({READMISSIONS_30D}) r JOIN {LATEST_ENCOUNTERS} e ON e.Id = r.Id GROUP BY e.ORGANIZATION")
+CONDITION_DURATION_BY_CODE = (
+    f"SELECT CODE AS code, CAST(count(*) FILTER (WHERE STOP IS NULL) AS BIGINT) AS active, "
+    f"CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS resolved, avg(d) FILTER (WHERE ok) AS mean_days, "
+    f"CAST(max(d) FILTER (WHERE ok) AS BIGINT) AS max_days FROM (SELECT *, {date_of('START')} IS NOT NULL AND "
+    f"{date_of('STOP')} IS NOT NULL AND {date_of('STOP')} >= {date_of('START')} AS ok, "
+    f"{date_of('STOP')} - {date_of('START')} AS d FROM {LATEST_CONDITIONS}) GROUP BY CODE")
+ENCOUNTER_CLASS_VARIANTS = (
+    f"SELECT ENCOUNTERCLASS AS raw_class, {_class('ENCOUNTERCLASS')} AS encounter_class, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM encounters GROUP BY ENCOUNTERCLASS")
+
 _TRACKED = ["ADDRESS", "CITY", "STATE", "COUNTY", "ZIP", "MARITAL", "DEATHDATE"]
 _VERSIONS = latest("patients", PATIENT_COLS, ["Id", "delivered_at"], order=None)
 PATIENT_SCD2_HISTORY = (
@@ -435,6 +450,9 @@ REFERENCE_SQL: dict[str, str] = {
     "encounter_cost_per_patient_year": ENCOUNTER_COST_PER_PATIENT_YEAR,
     "inpatient_length_of_stay": INPATIENT_LENGTH_OF_STAY,
     "readmissions_30d": READMISSIONS_30D,
+    "readmission_rate_by_organization": READMISSION_RATE_BY_ORGANIZATION,
+    "condition_duration_by_code": CONDITION_DURATION_BY_CODE,
+    "encounter_class_variants": ENCOUNTER_CLASS_VARIANTS,
     "active_conditions_on_date": ACTIVE_CONDITIONS_ON_DATE,
     "condition_prevalence": CONDITION_PREVALENCE,
     "comorbidity_pairs": COMORBIDITY_PAIRS,

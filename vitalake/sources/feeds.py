@@ -9,7 +9,7 @@ describe each delivery: ``source_file`` (the delivered file name) and
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,17 +31,12 @@ class Feed:
     date_columns: tuple[str, ...] = ()
     time_columns: tuple[str, ...] = ()
     identifiers: tuple[str, ...] = ()
-    measures: tuple[str, ...] = field(default=())
+    measures: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def record_columns(self) -> list[str]:
-        """The delivered business columns (no lineage)."""
-        return self.columns
-
 
 PATIENTS = Feed(
     "patients",
