@@ -14,8 +14,9 @@ from vitalake.functions.parsing import parse_date
 from vitalake.functions.text import is_padded
 
 # A well-formed social security number: three, two and four ASCII digits
-# joined by dashes.  One final line feed is accepted, as the original
-# profile's `$`-anchored pattern does; nothing else may surround it.
+# joined by dashes.  One final line feed is accepted (a `$`-anchored pattern
+# accepts it too, so values that passed earlier checks keep passing);
+# nothing else may surround it.
 SSN_PATTERN = r"^([0-9]{3}-[0-9]{2}-[0-9]{4})\n?\z"
 
 UUID_LENGTH = 36
