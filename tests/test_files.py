@@ -54,3 +54,24 @@ def test_rerun_appends_again_with_lineage(spark, tmp_path):
     rows = bronze.collect()
     assert len(rows) == 4 and {r["ingest_date"] for r in rows} == {dt.date(2024, 2, 1)}
     assert {r["source_file"] for r in rows} == {"patients_2024-01.csv"}
+
+
+def test_parquet_landing_and_catalog_tables(spark, tmp_path):
+    from vitalake.sources.feeds import MEDICATIONS
+    from vitalake.plans.silver import write_silver
+    rows = [("2024-01-01T00:00:00Z", None, "p1", "pay", "e1", 7, "drug", 1.5, 1.0, 2, 3.0, None, None)]
+    df = spark.createDataFrame(rows, MEDICATIONS.schema)
+    df.coalesce(1).write.parquet(str(tmp_path / "landing" / "medications" / "d1"))
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    status = ingest_bronze(spark, str(tmp_path / "landing"), str(tmp_path / "lake"), at,
+                           {"medications": MEDICATIONS}, fmt="parquet", database="vitalake_test")
+    assert status.first()["rows_written"] == 1
+    assert spark.read.table("vitalake_test.bronze_medications").count() == 1
+    lake = Lake(spark, str(tmp_path / "lake"))
+    keyed = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_silver(lake, "silver_things", keyed, ("k",))
+    lake.register("silver_things", "vitalake_test")
+    write_silver(lake, "silver_things", spark.createDataFrame([("a", 9)], "k string, v int"), ("k",))
+    lake.register("silver_things", "vitalake_test")
+    got = sorted(tuple(r) for r in spark.read.table("vitalake_test.silver_things").collect())
+    assert got == [("a", 9), ("b", 2)]

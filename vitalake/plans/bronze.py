@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitalake.plans.lineage import add_bronze_lineage, utc
 from vitalake.plans.storage import Lake
 from vitalake.sources.feeds import FEEDS, Feed
-from vitalake.sources.files import read_csv
+from vitalake.sources.files import read_csv, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -34,27 +34,36 @@ def bronze_table(feed: str) -> str:
     return f"bronze_{feed}"
 
 
-def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datetime) -> int:
-    """Append one feed's files to its bronze table; returns the number of records appended.
+def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datetime, fmt: str = "csv") -> int:
+    """Append one feed's files (CSV or Parquet) to its bronze table; returns the number of records appended.
 
     The record count is observed while the write runs, so it costs no
     second pass over the files.
     """
-    df = add_bronze_lineage(read_csv(spark, paths, feed.schema), at)
+    reader = read_csv if fmt == "csv" else read_parquet
+    df = add_bronze_lineage(reader(spark, paths, feed.schema), at)
     obs = Observation(f"ingest_{feed.name}")
     lake.append(df.observe(obs, F.count(F.lit(1)).alias("n")), bronze_table(feed.name), ["ingest_date"])
     return int(obs.get["n"])
 
 
 def ingest_bronze(
-    spark: SparkSession, landing: str, lake_root: str, at: dt.datetime | None = None, feeds: dict[str, Feed] = FEEDS
+    spark: SparkSession, landing: str, lake_root: str, at: dt.datetime | None = None, feeds: dict[str, Feed] = FEEDS,
+    fmt: str = "csv", database: str | None = None,
 ) -> DataFrame:
-    """Load every file under ``<landing>/<feed>/`` into ``bronze_<feed>``; one status row per feed."""
+    """Load every file under ``<landing>/<feed>/`` into ``bronze_<feed>``; one status row per feed.
+
+    `fmt` is ``csv`` or ``parquet``.  With `database`, each bronze table is
+    also registered in the catalog as ``<database>.bronze_<feed>``.
+    """
     at, lake = utc(at), Lake(spark, lake_root)
 
     def one(name: str, feed: Feed) -> tuple:
         try:
-            return name, "ok", ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at), None
+            n = ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at, fmt)
+            if database:
+                lake.register(bronze_table(name), database, partitioned=True)
+            return name, "ok", n, None
         except Exception as exc:  # one failing feed must not stop the others
             log.error("bronze ingest of %s failed: %s", name, exc)
             return name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"

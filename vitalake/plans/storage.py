@@ -122,6 +122,35 @@ class Lake:
         self._write_new(f"{self.path(table)}/{COMMITS}/{v:08d}.json", json.dumps(meta, sort_keys=True, default=str))
         return v
 
+    def register(self, table: str, database: str, partitioned: bool = False) -> str:
+        """Name the table's current content in the catalog as ``<database>.<table>``; returns the name.
+
+        A versioned table's catalog entry is pointed at the directory of its
+        current version (``ALTER TABLE ... SET LOCATION``), so catalog readers
+        switch to a new version only after its commit.  Append-only tables
+        are registered at their folder, with their partitions recovered.
+        """
+        name = f"`{database}`.`{table}`"
+        versioned = self.version(table) > 0
+        if versioned:
+            meta = self.last_commit(table)
+            dirs = meta.get("dirs", [meta["dir"]])
+            if len(dirs) != 1:
+                raise ValueError(f"{table} spans {len(dirs)} directories; read it with Lake.read")
+            location = f"{self.path(table)}/{dirs[0]}"
+        else:
+            location = self.path(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if self.spark.catalog.tableExists(table, database):
+            if versioned:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            self.spark.catalog.createTable(f"{database}.{table}", path=location, source="parquet")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(f"{database}.{table}")
+        return f"{database}.{table}"
+
     def read(self, table: str) -> DataFrame:
         """Current content of a versioned table, or the whole of an append-only table."""
         if self.version(table) == 0:
