@@ -75,3 +75,30 @@ def test_parquet_landing_and_catalog_tables(spark, tmp_path):
     lake.register("silver_things", "vitalake_test")
     got = sorted(tuple(r) for r in spark.read.table("vitalake_test.silver_things").collect())
     assert got == [("a", 9), ("b", 2)]
+
+
+def test_curation_from_bronze_reads_only_new_partitions(spark, tmp_path):
+    import contextlib
+    import io
+    from vitalake.plans.silver import ENTITIES, bronze_history, curate_bronze
+    landing, lake_root = tmp_path / "landing", str(tmp_path / "lake")
+    d1 = landing / "patients" / "d1"
+    d1.mkdir(parents=True)
+    (d1 / "patients_2024-01.csv").write_text(HEADER + "\n" + _line({"Id": "p1", "CITY": "a"}) + "\n")
+    one = {"patients": FEEDS["patients"]}
+    ingest_bronze(spark, str(landing), lake_root, dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), one,
+                  arrival_column="delivered_at")
+    curate_bronze(spark, lake_root, entities={"patients": ENTITIES["patients"]})
+    later = tmp_path / "landing2"
+    d2 = later / "patients" / "d2"
+    d2.mkdir(parents=True)
+    (d2 / "patients_2024-02.csv").write_text(HEADER + "\n" + _line({"Id": "p2", "CITY": "b"}) + "\n")
+    ingest_bronze(spark, str(later), lake_root, dt.datetime(2024, 2, 2, tzinfo=dt.timezone.utc), one,
+                  arrival_column="delivered_at")
+    since = dt.date(2024, 2, 2)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        bronze_history(Lake(spark, lake_root), "patients", since).explain("formatted")
+    assert "PartitionFilters: [isnotnull(ingest_date" in buf.getvalue()
+    status = curate_bronze(spark, lake_root, since=since, entities={"patients": ENTITIES["patients"]}).first()
+    assert status["status"] == "ok" and status["rows_in_silver"] == 2

@@ -34,14 +34,15 @@ def bronze_table(feed: str) -> str:
     return f"bronze_{feed}"
 
 
-def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datetime, fmt: str = "csv") -> int:
+def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datetime, fmt: str = "csv",
+                arrival_column: str | None = None) -> int:
     """Append one feed's files (CSV or Parquet) to its bronze table; returns the number of records appended.
 
     The record count is observed while the write runs, so it costs no
     second pass over the files.
     """
     reader = read_csv if fmt == "csv" else read_parquet
-    df = add_bronze_lineage(reader(spark, paths, feed.schema), at)
+    df = add_bronze_lineage(reader(spark, paths, feed.schema, arrival_column=arrival_column), at)
     obs = Observation(f"ingest_{feed.name}")
     lake.append(df.observe(obs, F.count(F.lit(1)).alias("n")), bronze_table(feed.name), ["ingest_date"])
     return int(obs.get["n"])
@@ -49,18 +50,21 @@ def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datet
 
 def ingest_bronze(
     spark: SparkSession, landing: str, lake_root: str, at: dt.datetime | None = None, feeds: dict[str, Feed] = FEEDS,
-    fmt: str = "csv", database: str | None = None,
+    fmt: str = "csv", database: str | None = None, arrival_column: str | None = None,
 ) -> DataFrame:
     """Load every file under ``<landing>/<feed>/`` into ``bronze_<feed>``; one status row per feed.
 
     `fmt` is ``csv`` or ``parquet``.  With `database`, each bronze table is
-    also registered in the catalog as ``<database>.bronze_<feed>``.
+    also registered in the catalog as ``<database>.bronze_<feed>``.  With
+    `arrival_column` (say ``delivered_at``), each record also keeps its
+    file's modification time, the delivery's arrival, which silver curation
+    uses as the version order.
     """
     at, lake = utc(at), Lake(spark, lake_root)
 
     def one(name: str, feed: Feed) -> tuple:
         try:
-            n = ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at, fmt)
+            n = ingest_feed(spark, f"{landing.rstrip('/')}/{name}", feed, lake, at, fmt, arrival_column)
             if database:
                 lake.register(bronze_table(name), database, partitioned=True)
             return name, "ok", n, None
