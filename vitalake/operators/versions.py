@@ -65,13 +65,3 @@ def records_with_copies(
     return df.groupBy(*[_q(c) for c in columns]).agg(
         F.min(_q(arrival)).alias("first_delivered_at"), F.count(F.lit(1)).alias("copies")
     )
-
-
-def deliveries(df: DataFrame, file_col: str = "source_file", arrival: str = "delivered_at") -> list[tuple]:
-    """The distinct deliveries (file name, arrival) of a feed, in arrival order, ties by file name.
-
-    This is delivery metadata, one entry per delivered file, so it is small
-    enough to bring to the driver to drive incremental runs.
-    """
-    rows = df.select(file_col, arrival).distinct().orderBy(arrival, file_col).collect()
-    return [(r[0], r[1]) for r in rows]

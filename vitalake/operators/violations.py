@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions import rules
+from vitalake.sources.feeds import LINEAGE
 
-LINEAGE = ["source_file", "delivered_at"]
 
 
 def padded_city_rows(df: DataFrame) -> DataFrame:
