@@ -61,8 +61,10 @@ def date_key(d: Column) -> Column:
 
 
 def is_valid_date(c: str | Column) -> Column:
+    """True for a valid ``YYYY-MM-DD`` calendar date text."""
     return parse_date(c).isNotNull()
 
 
 def is_valid_utc_time(c: str | Column) -> Column:
+    """True for a valid ``YYYY-MM-DDTHH:MM:SSZ`` instant text."""
     return parse_utc_time(c).isNotNull()

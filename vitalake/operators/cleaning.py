@@ -34,6 +34,7 @@ DATES = ("BIRTHDATE", "DEATHDATE")
 
 
 def drop_null_id(df: DataFrame, keys: Sequence[str] = PATIENT_KEY) -> DataFrame:
+    """Drop rows whose key has a null part: they cannot be matched or de-duplicated."""
     return non_null_keys(df, keys)
 
 
@@ -53,6 +54,7 @@ def drop_identifiers(df: DataFrame, cols: Sequence[str] = IDENTIFIERS, strict: b
 def standardize_text(
     df: DataFrame, cols: Sequence[str] = UPPER_TRIMMED, defaults: dict[str, str] | None = None
 ) -> DataFrame:
+    """Upper-case and space-trim text categories; null stays null except where a default is given."""
     defaults = DEFAULTED if defaults is None else defaults
     changes = {c: upper_trim(c) for c in cols}
     changes.update({c: upper_trim_default(c, d) for c, d in defaults.items()})
@@ -60,6 +62,7 @@ def standardize_text(
 
 
 def parse_dates(df: DataFrame, cols: Sequence[str] = DATES) -> DataFrame:
+    """Turn date texts into dates; text that is not a valid ``YYYY-MM-DD`` date becomes null."""
     return df.withColumns({c: parse_date(c) for c in cols})
 
 

@@ -32,6 +32,7 @@ def _cost(c: str) -> F.Column:
 
 
 def encounters_by_month_class(enc: DataFrame) -> DataFrame:
+    """Encounters, distinct patients and claim cost per UTC start month and normalized class."""
     month = F.trunc(utc_date("START"), "month")
     return enc.groupBy(month.alias("month"), lower_trim("ENCOUNTERCLASS").alias("encounter_class")).agg(
         F.count(F.lit(1)).alias("encounters"), F.count_distinct("PATIENT").alias("patients"),
@@ -39,6 +40,7 @@ def encounters_by_month_class(enc: DataFrame) -> DataFrame:
 
 
 def payer_coverage(enc: DataFrame) -> DataFrame:
+    """Encounters, claim cost and coverage per payer (costs only where both are known), with the covered share."""
     both = F.col("TOTAL_CLAIM_COST").isNotNull() & F.col("PAYER_COVERAGE").isNotNull()
     out = enc.groupBy(F.col("PAYER").alias("payer")).agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -49,6 +51,7 @@ def payer_coverage(enc: DataFrame) -> DataFrame:
 
 
 def organization_activity(enc: DataFrame) -> DataFrame:
+    """Encounters, distinct patients, first and last parsable start and claim cost per organization."""
     start = parse_utc_time("START")
     return enc.groupBy(F.col("ORGANIZATION").alias("organization")).agg(
         F.count(F.lit(1)).alias("encounters"), F.count_distinct("PATIENT").alias("patients"),
@@ -57,18 +60,21 @@ def organization_activity(enc: DataFrame) -> DataFrame:
 
 
 def approx_patients_per_org(enc: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Exact encounters and a mergeable HyperLogLog estimate of distinct patients per organization."""
     return enc.groupBy(F.col("ORGANIZATION").alias("organization")).agg(
         F.count(F.lit(1)).alias("encounters"),
         F.approx_count_distinct("PATIENT", rsd).cast("bigint").alias("patients_approx"))
 
 
 def claim_cost_quantiles(enc: DataFrame) -> DataFrame:
+    """Sketch quantiles (median, 90th, 99th percentile) of claim cost per normalized encounter class."""
     e = enc.select(lower_trim("ENCOUNTERCLASS").alias("encounter_class"), "TOTAL_CLAIM_COST")
     q = approx_quantiles(e, ["encounter_class"], "TOTAL_CLAIM_COST", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("encounter_class", F.col("n").cast("bigint").alias("n"), "p50", "p90", "p99")
 
 
 def cost_per_patient_year(enc: DataFrame) -> DataFrame:
+    """Encounters, claim cost and out-of-pocket amount per patient and UTC start year."""
     both = F.col("TOTAL_CLAIM_COST").isNotNull() & F.col("PAYER_COVERAGE").isNotNull()
     return enc.groupBy("PATIENT", utc_year("START").alias("year")).agg(
         F.count(F.lit(1)).alias("encounters"), _cost("TOTAL_CLAIM_COST").alias("total_claim_cost"),
@@ -81,6 +87,7 @@ def _inpatient(enc: DataFrame) -> DataFrame:
 
 
 def inpatient_length_of_stay(enc: DataFrame) -> DataFrame:
+    """Inpatient stays with valid, ordered start and stop per organization, with mean and longest stay."""
     start, stop = parse_utc_time("START"), parse_utc_time("STOP")
     stays = _inpatient(enc).where(start.isNotNull() & stop.isNotNull() & (stop >= start))
     los = (F.unix_seconds(stop) - F.unix_seconds(start)) / F.lit(DAY_SECONDS)
@@ -138,6 +145,7 @@ def encounter_class_variants(encounters: DataFrame) -> DataFrame:
 
 
 def active_conditions(cond: DataFrame, on_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Conditions and distinct patients per code active on `on_date` (started, not yet stopped)."""
     on = F.lit(on_date)
     start, stop = parse_date("START"), parse_date("STOP")
     active = start.isNotNull() & (start <= on) & (stop.isNull() | (stop > on))
@@ -159,6 +167,7 @@ def condition_prevalence(cond: DataFrame) -> DataFrame:
 
 
 def age_distribution(clean: DataFrame, reference: dt.date = AGE_REFERENCE) -> DataFrame:
+    """Clean patients by gender and age band (age at death, else at `reference`), with the deceased count."""
     ref = F.coalesce(F.col("DEATHDATE"), F.lit(reference))
     b = F.col("BIRTHDATE")
     before_birthday = (F.month(ref) * 100 + F.dayofmonth(ref)) < (F.month(b) * 100 + F.dayofmonth(b))
@@ -172,6 +181,7 @@ def age_distribution(clean: DataFrame, reference: dt.date = AGE_REFERENCE) -> Da
 
 
 def mortality_by_year(clean: DataFrame) -> DataFrame:
+    """Deaths per death year and gender, with the mean age at death in years."""
     dead = clean.where(F.col("DEATHDATE").isNotNull())
     return dead.groupBy(F.year("DEATHDATE").cast("int").alias("death_year"), F.col("GENDER").alias("gender")).agg(
         F.count(F.lit(1)).alias("deaths"),
@@ -192,6 +202,7 @@ def top_by_cost(records: DataFrame, n: int = 10) -> DataFrame:
 
 
 def medication_cost_by_code(records: DataFrame) -> DataFrame:
+    """Records, distinct patients, dispenses, cost and coverage per medication code."""
     return records.groupBy(F.col("CODE").alias("code")).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("PATIENT").alias("patients"),
         F.sum("DISPENSES").cast("bigint").alias("dispenses"), _cost("TOTALCOST").alias("total_cost"),

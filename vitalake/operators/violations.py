@@ -17,20 +17,24 @@ from vitalake.sources.feeds import LINEAGE
 
 
 def padded_city_rows(df: DataFrame) -> DataFrame:
+    """Rows whose CITY starts or ends with a space, with the city as delivered."""
     return df.where(rules.padded("CITY")).select("Id", "CITY", *LINEAGE)
 
 
 def death_before_birth_rows(df: DataFrame) -> DataFrame:
+    """Rows whose valid death date is strictly before their valid birth date."""
     return df.where(rules.death_before_birth()).select("Id", "BIRTHDATE", "DEATHDATE", *LINEAGE)
 
 
 def bad_id_length_rows(df: DataFrame, n: int = rules.UUID_LENGTH) -> DataFrame:
+    """Rows whose non-null Id is not 36 characters, with its length."""
     return df.where(rules.bad_length("Id", n)).select(
         "Id", F.length("Id").cast("int").alias("id_length"), *LINEAGE
     )
 
 
 def ghost_rows(df: DataFrame) -> DataFrame:
+    """Rows without Id, birth date and gender, with the few fields they do carry."""
     return df.where(rules.ghost()).select("FIRST", "LAST", "CITY", *LINEAGE)
 
 
@@ -40,6 +44,7 @@ def ssn_extract(df: DataFrame) -> DataFrame:
 
 
 def ssn_format_violations(df: DataFrame) -> DataFrame:
+    """Rows whose non-null SSN is malformed; the SSN itself is not output."""
     return df.where(rules.malformed_ssn("SSN")).select("Id", *LINEAGE)
 
 

@@ -31,6 +31,7 @@ STATUS_SCHEMA = "dataset string, status string, rows_written bigint, error strin
 
 
 def bronze_table(feed: str) -> str:
+    """Name of a feed's bronze table."""
     return f"bronze_{feed}"
 
 

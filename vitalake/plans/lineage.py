@@ -43,4 +43,5 @@ def add_bronze_lineage(df: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def stamp_load_time(df: DataFrame, at: dt.datetime | Column) -> DataFrame:
+    """Add the silver load time ``loaded_at``."""
     return df.withColumn(LOADED_AT, at if isinstance(at, Column) else instant(at))

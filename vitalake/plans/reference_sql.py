@@ -37,19 +37,23 @@ def latest(table: str, columns: list[str], key: list[str], order: str | None = "
 
 
 def date_of(x: str) -> str:
+    """SQL date of a valid ``YYYY-MM-DD`` text, else null."""
     return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)"
 
 
 def time_of(x: str) -> str:
+    """SQL timestamp of a valid ``YYYY-MM-DDTHH:MM:SSZ`` text, else null."""
     return (f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
             f"THEN try_strptime({x}, '%Y-%m-%dT%H:%M:%SZ') END)")
 
 
 def ssn_ok(x: str) -> str:
+    """SQL test for a well-formed SSN (one final line feed allowed)."""
     return f"regexp_full_match({x}, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}\\n?')"
 
 
 def strip(x: str) -> str:
+    """SQL removal of surrounding spaces only."""
     return f"trim({x}, ' ')"
 
 

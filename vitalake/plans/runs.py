@@ -35,6 +35,7 @@ def fresh_lake(spark: SparkSession) -> str:
 
 def curate_silver_patients(spark: SparkSession, folder: str, lake_root: str | None = None,
                            at: dt.datetime | None = None) -> DataFrame:
+    """First curation run: clean the whole patient history and create silver_patients."""
     lake_root = lake_root or fresh_lake(spark)
     curate_silver(spark, {"patients": inputs.feed(spark, folder, "patients")}, lake_root, at,
                   {"patients": ENTITIES["patients"]})
@@ -43,6 +44,7 @@ def curate_silver_patients(spark: SparkSession, folder: str, lake_root: str | No
 
 def curate_silver_entities(spark: SparkSession, folder: str, lake_root: str | None = None,
                            at: dt.datetime | None = None) -> DataFrame:
+    """First curation of all four entities; one status row per entity."""
     status = curate_silver(spark, inputs.all_feeds(spark, folder), lake_root or fresh_lake(spark), at)
     return status.select("dataset", "status", "rows_in_silver")
 
@@ -54,16 +56,19 @@ def _incremental(spark, folder, feed, lake_root, max_deliveries):
 
 def curate_silver_incremental(spark: SparkSession, folder: str, lake_root: str | None = None,
                               max_deliveries: int | None = None) -> DataFrame:
+    """Apply patient deliveries in arrival order into silver_patients, resuming after a stop."""
     return _incremental(spark, folder, "patients", lake_root, max_deliveries)
 
 
 def curate_silver_encounters_incremental(spark: SparkSession, folder: str, lake_root: str | None = None,
                                          max_deliveries: int | None = None) -> DataFrame:
+    """Apply encounter deliveries in arrival order into silver_encounters by Id."""
     return _incremental(spark, folder, "encounters", lake_root, max_deliveries)
 
 
 def curate_silver_conditions_incremental(spark: SparkSession, folder: str, lake_root: str | None = None,
                                          max_deliveries: int | None = None) -> DataFrame:
+    """Apply condition deliveries in arrival order into silver_conditions by composite key."""
     return _incremental(spark, folder, "conditions", lake_root, max_deliveries)
 
 
@@ -109,6 +114,7 @@ def patient_rule_violations(spark: SparkSession, folder: str, lake_root: str | N
 
 
 def build_gold_star(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Write the gold star schema (two dimensions, two facts); one row count per table."""
     return gold_plan.build_star(spark, inputs.feed(spark, folder, "patients"), inputs.feed(spark, folder, "encounters"),
                                 inputs.feed(spark, folder, "medications"), lake_root or fresh_lake(spark))
 

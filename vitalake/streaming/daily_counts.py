@@ -46,6 +46,7 @@ def batch_counts(batch: DataFrame, watermark_us: int | None) -> DataFrame:
 
 
 def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedelta) -> None:
+    """Count one micro-batch against the watermark of all earlier batches and commit it once."""
     last = lake.last_commit(TABLE)
     if last is not None and last["batch_id"] >= batch_id:
         return
