@@ -223,9 +223,9 @@ def polypharmacy(records: DataFrame, threshold: int = 5) -> DataFrame:
     s, e = parse_utc_time("START"), parse_utc_time("STOP")
     r = records.select("PATIENT", "CODE", s.alias("__s"), e.alias("__e")).where(F.col("__s").isNotNull())
     r = r.where(F.col("__e").isNull() | (F.col("__e") > F.col("__s")))
-    starts = r.select("PATIENT", "CODE", F.col("__s").alias("t"), F.lit(1).alias("d"))
-    ends = r.where(F.col("__e").isNotNull()).select("PATIENT", "CODE", F.col("__e").alias("t"), F.lit(-1).alias("d"))
-    ev = starts.unionByName(ends)
+    events = F.array(F.struct(F.col("__s").alias("t"), F.lit(1).alias("d")),
+                     F.struct(F.col("__e").alias("t"), F.lit(-1).alias("d")))
+    ev = r.select("PATIENT", "CODE", F.inline(events)).where(F.col("t").isNotNull())
     ev = running_sum(ev, ["PATIENT", "CODE"], [F.col("t"), F.col("d")], "d", month_bucket(F.col("t")), "per_code")
     flips = ev.where(((F.col("d") == 1) & (F.col("per_code") == 1)) | ((F.col("d") == -1) & (F.col("per_code") == 0)))
     flips = flips.select("PATIENT", "t", "d")

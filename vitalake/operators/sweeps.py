@@ -27,18 +27,20 @@ def running_sum(
     """Add `out`, the sum of `value` over the rows of the group up to and including this row.
 
     `bucket` must be non-decreasing in `order` within a group; rows are
-    ordered by `order` inside a bucket.
+    ordered by `order` inside a bucket.  The running value and the bucket
+    total share one window partitioning, so the input is shuffled once; the
+    offsets of earlier buckets come from a window over one row per bucket.
     """
     groups = list(groups)
-    b = df.withColumn("__bucket", bucket)
-    inside = Window.partitionBy(*groups, "__bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("__local", F.sum(value).over(inside))
-    totals = b.groupBy(*groups, "__bucket").agg(F.sum(value).alias("__total"))
+    part = Window.partitionBy(*groups, "__bucket")
+    b = df.withColumn("__bucket", bucket).withColumns({
+        "__local": F.sum(value).over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__total": F.sum(value).over(part)})
+    totals = b.groupBy(*groups, "__bucket").agg(F.max("__total").alias("__total"))
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "__bucket", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__off"))
     return b.join(offsets, groups + ["__bucket"]).withColumn(out, F.col("__off") + F.col("__local")).drop(
-        "__bucket", "__local", "__off")
+        "__bucket", "__local", "__total", "__off")
 
 
 def month_bucket(ts: Column) -> Column:
