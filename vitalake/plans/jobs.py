@@ -115,6 +115,11 @@ def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.numeric_summary(inputs.all_feeds(spark, folder, ("patients", "encounters", "medications")))
 
 
+def text_date_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null counts, text lengths and valid date ranges of every text column, without personal values."""
+    return profiling.text_date_summary(inputs.all_feeds(spark, folder))
+
+
 def category_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw GENDER and MARITAL value with its frequency, exposing case, padding and null variants."""
     return profiling.category_values(inputs.feed(spark, folder, "patients"))

@@ -163,6 +163,29 @@ NUMERIC_SUMMARY = (
     "SELECT m.dataset, m.\"column\", count, mean, stddev, min, p25, p50, p75, max FROM m LEFT JOIN q "
     "ON m.dataset = q.dataset AND m.\"column\" = q.\"column\"")
 
+def _text_summary(t: str, feed) -> str:
+    kinds = [f.dataType.simpleString() for f in feed.schema.fields] + ["string", "timestamp"]
+    cols = [c for c, kind in zip(feed.columns + LINEAGE, kinds) if kind == "string" and c not in feed.measures]
+    rows = []
+    for c in cols:
+        lo = hi = "NULL::VARCHAR"
+        if c in feed.identifiers:
+            lmin = lmax = "NULL::INTEGER"
+        else:
+            lmin, lmax = f"CAST(min(length({_q(c)})) AS INTEGER)", f"CAST(max(length({_q(c)})) AS INTEGER)"
+            if c in feed.date_columns:
+                lo, hi = (f"strftime({agg}({date_of(_q(c))}), '%Y-%m-%d')" for agg in ("min", "max"))
+            elif c in feed.time_columns:
+                lo, hi = (f"strftime({agg}({time_of(_q(c))}), '%Y-%m-%dT%H:%M:%SZ')" for agg in ("min", "max"))
+        rows.append(f"SELECT '{t}' AS dataset, '{c}' AS \"column\", CAST(count({_q(c)}) AS BIGINT) AS non_null, "
+                    f"{lmin} AS min_length, {lmax} AS max_length, {lo} AS min_value, {hi} AS max_value FROM {t}")
+    return " UNION ALL ".join(rows)
+
+
+TEXT_DATE_SUMMARY = " UNION ALL ".join(_text_summary(t, f) for t, f in
+                                       [("patients", PATIENTS), ("encounters", ENCOUNTERS), ("conditions", CONDITIONS),
+                                        ("medications", MEDICATIONS)])
+
 CATEGORY_VALUES = ("SELECT \"column\", value, CAST(count(*) AS BIGINT) AS rows FROM ("
                    "SELECT 'GENDER' AS \"column\", GENDER AS value FROM patients UNION ALL "
                    "SELECT 'MARITAL', MARITAL FROM patients) GROUP BY ALL")
@@ -422,6 +445,7 @@ REFERENCE_SQL: dict[str, str] = {
     "key_duplicate_summary": KEY_DUPLICATE_SUMMARY,
     "numeric_summary": NUMERIC_SUMMARY,
     "category_values": CATEGORY_VALUES,
+    "text_date_summary": TEXT_DATE_SUMMARY,
     "padded_city_rows": PADDED_CITY_ROWS,
     "death_before_birth_rows": DEATH_BEFORE_BIRTH_ROWS,
     "bad_id_length_rows": BAD_ID_LENGTH_ROWS,
