@@ -103,3 +103,28 @@ def test_daily_counts_late_rule(spark, tmp_path):
     # before batch 3 it is 2024-04-10T10:00 minus 35 days = 2024-03-06T10:00
     assert got == {"2024-03-01": (1, 0), "2024-01-25": (0, 1), "2024-01-26": (1, 1), "2024-04-10": (1, 0),
                    "2024-03-06": (1, 0)}
+
+
+def test_refresh_lakehouse_end_to_end_and_rerun(spark, tmp_path):
+    from vitalake.plans.pipeline import refresh_lakehouse
+    from vitalake.sources.feeds import FEEDS
+    landing = tmp_path / "landing"
+    rows = {"patients": [[ID_A, "1980-01-01"], [ID_B, "1990-02-02"]],
+            "encounters": [["e1", "2024-01-05T10:00:00Z", None, ID_A], ["e2", "2024-01-06T10:00:00Z", None, "nobody"]],
+            "conditions": [["2024-01-05", None, ID_A, "e1", "42"]],
+            "medications": [["2024-01-05T10:00:00Z", None, ID_A, "pay", "e1", "7", "drug", "1.5", "", "2", "3.0"]]}
+    for name, feed in FEEDS.items():
+        folder = landing / name / "d1"
+        folder.mkdir(parents=True)
+        lines = [",".join("" if v is None else v for v in (r + [""] * len(feed.columns))[:len(feed.columns)])
+                 for r in rows[name]]
+        path = folder / f"{name}_2024-01.csv"
+        path.write_text(",".join(feed.columns) + "\n" + "\n".join(lines) + "\n", encoding="utf-8")
+        os.utime(path, (when(2).timestamp(), when(2).timestamp()))
+    lake = str(tmp_path / "lake")
+    first = {r["step"]: (r["status"], r["rows"]) for r in refresh_lakehouse(spark, str(landing), lake).collect()}
+    assert first["silver_patients"] == ("ok", 2) and first["silver_encounters"] == ("ok", 2)
+    assert first["fact_encounters"] == ("ok", 2) and first["dim_patient"] == ("ok", 3)
+    again = {r["step"]: (r["status"], r["rows"]) for r in refresh_lakehouse(spark, str(landing), lake).collect()}
+    assert again == first
+    assert Lake(spark, lake).read("bronze_patients").count() == 2
