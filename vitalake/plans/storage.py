@@ -141,7 +141,7 @@ class Lake:
         else:
             location = self.path(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        if self.spark.catalog.tableExists(table, database):
+        if self.spark.catalog.tableExists(f"{database}.{table}"):
             if versioned:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         else:
