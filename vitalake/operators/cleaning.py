@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.parsing import parse_date
@@ -93,20 +93,26 @@ def clean_patients(df: DataFrame, keys: Sequence[str] = PATIENT_KEY) -> DataFram
     return df
 
 
-def audited(df: DataFrame, steps=CLEANING_STEPS) -> tuple[DataFrame, list[tuple[str, Observation]]]:
-    """Chain `steps` with a row-count observation after each one.
+def audit_counts(df: DataFrame, steps=CLEANING_STEPS) -> DataFrame:
+    """Rows entering and leaving each step: ``(step_no, step, rows_in, rows_out)``.
 
-    Observations are filled by the action that consumes the returned frame,
-    so the counts come from the same job that writes or counts the result;
-    the input count is observed too.
+    Every step's output is tagged with its step number and all are counted
+    in one aggregation (pivoted into a single row), so the figures are exact
+    even when Spark re-runs tasks after a lost executor, which counters
+    updated during a job cannot promise.  Steps after the de-duplication
+    share its shuffle.
     """
-    marks: list[tuple[str, Observation]] = []
-    obs = Observation("rows_in")
-    df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    marks.append(("input", obs))
-    for name, step in steps:
-        df = step(df)
-        obs = Observation(name)
-        df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        marks.append((name, obs))
-    return df, marks
+    frames, current = [df.select(F.lit(0).alias("__k"))], df
+    for i, (_, step) in enumerate(steps, start=1):
+        current = step(current)
+        frames.append(current.select(F.lit(i).alias("__k")))
+    tagged = frames[0]
+    for f in frames[1:]:
+        tagged = tagged.unionByName(f)
+    n = len(steps)
+    counts = tagged.groupBy().pivot("__k", list(range(n + 1))).count()
+    rows = [F.struct(F.lit(i + 1).alias("step_no"), F.lit(name).alias("step"),
+                     F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("bigint").alias("rows_in"),
+                     F.coalesce(F.col(f"`{i + 1}`"), F.lit(0)).cast("bigint").alias("rows_out"))
+            for i, (name, _) in enumerate(steps)]
+    return counts.select(F.inline(F.array(*rows)))

@@ -40,7 +40,9 @@ def ingest_feed(spark: SparkSession, paths, feed: Feed, lake: Lake, at: dt.datet
     """Append one feed's files (CSV or Parquet) to its bronze table; returns the number of records appended.
 
     The record count is observed while the write runs, so it costs no
-    second pass over the files.
+    second pass over the files; the observation sits in the writing stage
+    itself, whose task results Spark applies once per partition, so a
+    retried task is not counted twice.
     """
     reader = read_csv if fmt == "csv" else read_parquet
     df = add_bronze_lineage(reader(spark, paths, feed.schema, arrival_column=arrival_column), at)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions import privacy
 from vitalake.operators import clinical, gold, integrity, profiling, violations
-from vitalake.operators.cleaning import CLEANING_STEPS, audited
+from vitalake.operators.cleaning import audit_counts
 from vitalake.operators.cooccurrence import code_pair_counts
 from vitalake.operators.graph import identity_links
 from vitalake.operators.history import DEFAULT_AS_OF, as_of, change_log, scd2_intervals
@@ -72,12 +72,8 @@ def clean_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows entering and leaving each cleaning step, observed during one run of the cleaning plan."""
-    cleaned, marks = audited(inputs.feed(spark, folder, "patients"))
-    cleaned.write.format("noop").mode("overwrite").save()
-    counts = [int(obs.get["n"]) for _, obs in marks]
-    rows = [(i + 1, name, counts[i], counts[i + 1]) for i, (name, _) in enumerate(CLEANING_STEPS)]
-    return spark.createDataFrame(rows, "step_no int, step string, rows_in bigint, rows_out bigint")
+    """Rows entering and leaving each patient cleaning step, counted exactly in one aggregation."""
+    return audit_counts(inputs.feed(spark, folder, "patients"))
 
 
 def mask_patient_identifiers(spark: SparkSession, folder: str, salt: str = "vitalake") -> DataFrame:
