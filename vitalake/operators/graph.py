@@ -13,23 +13,12 @@ lose their progress when an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
+from vitalake.session import ensure_checkpoint_dir
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session, taken from ``spark.checkpoint.dir`` when needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+MAX_ROUNDS = 100
 
 
 def components(edges: DataFrame, node: str = "node", value: str = "value", max_rounds: int = MAX_ROUNDS) -> DataFrame:

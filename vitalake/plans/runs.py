@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from vitalake.operators.cleaning import clean_patients
-from vitalake.operators.graph import ensure_checkpoint_dir
 from vitalake.operators.versions import latest_per_key
 from vitalake.operators.violations import split_quarantine
 from vitalake.plans import gold as gold_plan
@@ -23,6 +22,7 @@ from vitalake.plans import inputs
 from vitalake.plans.lineage import stamp_load_time, utc
 from vitalake.plans.silver import ENTITIES, curate_incremental, curate_silver, split_initial, upsert_batches, write_silver
 from vitalake.plans.storage import Lake
+from vitalake.session import ensure_checkpoint_dir
 from vitalake.sources.feeds import CONDITIONS, PATIENTS
 
 INITIAL_EXTRACT = "{feed}_2024-01.csv"

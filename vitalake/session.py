@@ -1,7 +1,9 @@
-"""Session settings the lakehouse jobs are designed for.
+"""Session settings the lakehouse jobs are designed for, and the shared folder they write to.
 
 The jobs never change a session's settings themselves; a caller building a
-session for large runs can start from `recommended_conf`.  Adaptive query
+session for large runs can start from `recommended_conf`.  Jobs that
+checkpoint or need a scratch lake use the folder the cluster names in
+``spark.checkpoint.dir`` (`ensure_checkpoint_dir`).  Adaptive query
 execution re-plans each stage from measured sizes: it coalesces small
 shuffle partitions, splits skewed join partitions (a hot patient or
 organization key), and switches a join to broadcast only when the measured
@@ -10,6 +12,8 @@ side is under the broadcast threshold.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 
 def recommended_conf(shuffle_partitions: int = 2000, partition_mb: int = 256) -> dict[str, str]:
     """Settings for a large cluster: roughly one shuffle partition per `partition_mb` of shuffled data."""
@@ -34,3 +38,16 @@ def apply(builder, conf: dict[str, str] | None = None):
     for k, v in (conf or recommended_conf()).items():
         builder = builder.config(k, v)
     return builder
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder of the session, taken from ``spark.checkpoint.dir`` when needed."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
