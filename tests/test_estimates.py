@@ -101,3 +101,31 @@ def test_quarantine_and_screened_rows_partition_the_feed(spark, sf001, tmp_path)
     total = spark.read.parquet(f"{sf001}/patients.parquet").count()
     assert held.count() + screened.count() == total
     assert held.where(F.size("reasons") == 0).count() == 0
+
+
+def test_polypharmacy_on_the_tables_matches_a_sweep(spark, sf001):
+    import datetime as dt
+    fmt = "%Y-%m-%dT%H:%M:%SZ"
+
+    def parse(s):
+        try:
+            return dt.datetime.strptime(s, fmt) if s and len(s) == 20 else None
+        except ValueError:
+            return None
+    recs = defaultdict(list)
+    for r in jobs.distinct_medication_records(spark, sf001).select("PATIENT", "CODE", "START", "STOP").collect():
+        s, e = parse(r["START"]), parse(r["STOP"])
+        if s is None or (e is not None and e <= s):
+            continue
+        recs[r["PATIENT"]].append((r["CODE"], s, e))
+    want = {}
+    for p, rs in recs.items():
+        best, first = 0, None
+        for t in sorted({s for _, s, _ in rs} | {e for _, _, e in rs if e is not None}):
+            n = len({c for c, s, e in rs if s <= t and (e is None or t < e)})
+            if n > best:
+                best, first = n, t
+        if best >= 5:
+            want[p] = (best, first)
+    got = {r["PATIENT"]: (r["max_concurrent"], r["first_reached"]) for r in jobs.polypharmacy_patients(spark, sf001).collect()}
+    assert got == want
