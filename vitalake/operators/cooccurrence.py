@@ -6,7 +6,9 @@ task builds, batch by batch, a subjects-by-codes incidence matrix and
 multiplies it by its own transpose (numpy, vectorized).  The product is the
 pair count of that batch, already summed over its subjects; only non-zero
 pairs leave the task, and Spark sums them across tasks with a partial
-aggregate.  A subject's rows are never split across batches.
+aggregate.  A subject's rows are never split across batches.  Each block
+only spans the codes present in it, and products are tiled, so the dense
+matrices stay bounded however large the code vocabulary is.
 """
 
 from __future__ import annotations
@@ -19,28 +21,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIR_SCHEMA = "code_a long, code_b long, patients long"
-# Upper bound on the cells of one incidence matrix block (subjects x codes).
+# Bounds on the dense matrices one task builds: cells of a subjects-by-codes
+# block, and codes per side of one product tile.
 MAX_CELLS = 4_000_000
+TILE = 1024
+_EMPTY = {"code_a": np.array([], dtype="int64"), "code_b": np.array([], dtype="int64"),
+          "patients": np.array([], dtype="int64")}
 
 
-def _pairs_of(block: pd.DataFrame) -> pd.DataFrame:
-    codes, code_idx = np.unique(block["code"].to_numpy(), return_inverse=True)
-    subj_idx, _ = pd.factorize(block["subject"], sort=False)
-    n_subj, n_codes = int(subj_idx.max()) + 1 if len(subj_idx) else 0, len(codes)
+def _block_pairs(subj: np.ndarray, code: np.ndarray) -> list[pd.DataFrame]:
+    """Pair counts of one block of subjects, over the codes present in the block, tile by tile."""
+    codes, cidx = np.unique(code, return_inverse=True)
+    sidx, _ = pd.factorize(subj, sort=False)
+    n_subj, n_codes = int(sidx.max()) + 1, len(codes)
     if n_codes < 2:
-        return pd.DataFrame({"code_a": [], "code_b": [], "patients": []}, dtype="int64")
-    total = np.zeros((n_codes, n_codes), dtype=np.int64)
-    rows_per = max(1, MAX_CELLS // n_codes)
-    for lo in range(0, n_subj, rows_per):
-        sel = (subj_idx >= lo) & (subj_idx < lo + rows_per)
-        m = np.zeros((min(rows_per, n_subj - lo), n_codes), dtype=np.float32)
-        m[subj_idx[sel] - lo, code_idx[sel]] = 1.0
-        total += (m.T @ m).astype(np.int64)
-    a, b = np.triu_indices(n_codes, k=1)
-    counts = total[a, b]
-    keep = counts > 0
-    return pd.DataFrame({"code_a": codes[a[keep]].astype("int64"), "code_b": codes[b[keep]].astype("int64"),
-                         "patients": counts[keep].astype("int64")})
+        return []
+    m = np.zeros((n_subj, n_codes), dtype=np.float32)
+    m[sidx, cidx] = 1.0
+    out = []
+    for a0 in range(0, n_codes, TILE):
+        for b0 in range(a0, n_codes, TILE):
+            prod = m[:, a0:a0 + TILE].T @ m[:, b0:b0 + TILE]
+            ia, ib = np.nonzero(prod)
+            keep = (ia + a0) < (ib + b0)
+            ia, ib = ia[keep], ib[keep]
+            if len(ia):
+                out.append(pd.DataFrame({"code_a": codes[ia + a0].astype("int64"), "code_b": codes[ib + b0].astype("int64"),
+                                         "patients": prod[ia, ib].astype("int64")}))
+    return out
+
+
+def _pairs_of(batch: pd.DataFrame) -> pd.DataFrame:
+    """Pair counts of whole subjects in `batch`, in blocks of subjects small enough for dense products."""
+    subj, code = batch["subject"].to_numpy(), batch["code"].to_numpy()
+    # rows of one subject are adjacent (sorted), so blocks cut at subject boundaries
+    starts = np.flatnonzero(np.r_[True, subj[1:] != subj[:-1]])
+    per_block = max(1, MAX_CELLS // max(1, len(np.unique(code))))
+    parts = []
+    for i in range(0, len(starts), per_block):
+        lo = starts[i]
+        hi = starts[i + per_block] if i + per_block < len(starts) else len(subj)
+        parts += _block_pairs(subj[lo:hi], code[lo:hi])
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(_EMPTY)
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
