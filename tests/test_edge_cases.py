@@ -158,3 +158,14 @@ def test_as_of_law(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     early = jobs.patients_as_of(spark, sf001, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)).select("Id")
     assert early.join(jobs.patients_as_of(spark, sf001).select("Id"), "Id", "left_anti").count() == 0
+
+
+def test_keyed_sample_keeps_composite_keys_together(spark, sf001):
+    from vitalake.plans import inputs
+    cond = inputs.feed(spark, sf001, "conditions")
+    key = ["PATIENT", "CODE", "START"]
+    sample = profiling.sample_rows(cond, 0.3, keys=key)
+    kept = sample.select(*key).distinct()
+    assert cond.join(kept, key, "left_semi").count() == sample.count()
+    share = kept.count() / cond.select(*key).distinct().count()
+    assert 0.2 < share < 0.4
