@@ -169,3 +169,11 @@ def test_keyed_sample_keeps_composite_keys_together(spark, sf001):
     assert cond.join(kept, key, "left_semi").count() == sample.count()
     share = kept.count() / cond.select(*key).distinct().count()
     assert 0.2 < share < 0.4
+
+
+def test_summary_stats_of_any_frame(spark):
+    df = spark.createDataFrame([(1.0, 10), (2.0, None), (3.0, 30), (None, 40)], "a double, b long")
+    got = {r["column"]: r for r in profiling.summary_stats(df, ["a", "b"]).collect()}
+    assert (got["a"]["count"], got["a"]["p50"], got["a"]["max"]) == (3, 2.0, 3.0)
+    assert (got["b"]["count"], got["b"]["p25"], got["b"]["min"]) == (3, 10.0, 10.0)
+    assert abs(got["a"]["stddev"] - 1.0) < 1e-12
