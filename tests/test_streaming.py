@@ -97,7 +97,9 @@ def test_daily_counts_late_rule(spark, tmp_path):
     _deliver_parquet(rows, tmp_path / "src", "encounters")
     lake = str(tmp_path / "lake")
     for _ in range(2):
-        start_daily_counts(spark, f"{tmp_path}/src/encounters/*/data/*.parquet", lake, f"{lake}/_ck").awaitTermination()
+        start_daily_counts(spark, f"{tmp_path}/src/encounters/*/data/*.parquet", lake, f"{lake}/_ck",
+                           compact_after=1).awaitTermination()
+    assert len(Lake(spark, lake).last_commit("daily_encounter_counts_batches")["dirs"]) == 1
     got = {str(r["day"]): (r["rows"], r["late_rows"]) for r in daily_counts(spark, lake).collect()}
     # before batch 2 the watermark is 2024-03-01T10:00 minus 35 days = 2024-01-26T10:00;
     # before batch 3 it is 2024-04-10T10:00 minus 35 days = 2024-03-06T10:00

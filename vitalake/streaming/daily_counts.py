@@ -45,7 +45,11 @@ def batch_counts(batch: DataFrame, watermark_us: int | None) -> DataFrame:
         F.count_if(~late).alias("rows"), F.count_if(late).alias("late_rows"))
 
 
-def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedelta) -> None:
+COMPACT_AFTER = 200
+
+
+def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedelta,
+                  compact_after: int = COMPACT_AFTER) -> None:
     """Count one micro-batch against the watermark of all earlier batches and commit it once."""
     last = lake.last_commit(TABLE)
     if last is not None and last["batch_id"] >= batch_id:
@@ -55,27 +59,34 @@ def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedel
     batch = batch.persist()
     top = batch.agg(F.max(F.unix_micros(parse_utc_time("START")))).first()[0]
     newest = max([v for v in (seen, top) if v is not None], default=None)
-    lake.publish(batch_counts(batch, watermark), TABLE, {"batch_id": batch_id, "max_event_us": newest},
-                 mode="append")
+    note = {"batch_id": batch_id, "max_event_us": newest}
+    lake.publish(batch_counts(batch, watermark), TABLE, note, mode="append")
     batch.unpersist()
+    if len(lake.last_commit(TABLE).get("dirs", [])) > compact_after:
+        # many small batch directories: publish their per-day sums as one, same bookkeeping
+        lake.publish(summed(lake.read(TABLE)), TABLE, note)
 
 
 def start_daily_counts(spark: SparkSession, source_glob: str, lake_root: str, checkpoint: str,
                        delay: dt.timedelta = dt.timedelta(days=35), trigger: str = "available_now",
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int = 1, compact_after: int = COMPACT_AFTER) -> StreamingQuery:
     """Start the stream over stored encounter files (Parquet with lineage), one delivery per batch."""
     lake = Lake(spark, lake_root)
     schema = with_lineage_schema(ENCOUNTERS.schema)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("maxFileAge", MAX_FILE_AGE).parquet(source_glob))
-    w = stream.writeStream.foreachBatch(lambda b, i: process_batch(lake, b, i, delay)).option(
+    w = stream.writeStream.foreachBatch(lambda b, i: process_batch(lake, b, i, delay, compact_after)).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
     return w.start()
 
 
-def daily_counts(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Final per-day counts from every committed batch."""
-    parts = Lake(spark, lake_root).read(TABLE)
+def summed(parts: DataFrame) -> DataFrame:
+    """Per-day sums of partial counts."""
     return parts.groupBy("day").agg(F.sum("rows").cast("bigint").alias("rows"),
                                     F.sum("late_rows").cast("bigint").alias("late_rows"))
+
+
+def daily_counts(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Final per-day counts from every committed batch."""
+    return summed(Lake(spark, lake_root).read(TABLE))
