@@ -15,11 +15,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The batch functions below run in Python workers; they are shipped by value,
+# so workers need numpy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_SCHEMA = "code_a long, code_b long, patients long"
 # Bounds on the dense matrices one task builds: cells of a subjects-by-codes
 # block, and codes per side of one product tile.
