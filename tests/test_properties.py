@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from vitalake.operators.clinical import polypharmacy
 from vitalake.operators.cleaning import clean_patients
 from vitalake.operators.cooccurrence import code_pair_counts
-from vitalake.operators.graph import components
+from vitalake.operators import graph
+from vitalake.operators.graph import components, shared_value_edges
+from vitalake.session import saved
 from vitalake.operators.quantiles import exact_quantiles
 from vitalake.operators.sweeps import running_sum
 
@@ -72,7 +74,7 @@ def test_code_pairs(spark, rows):
 @given(st.lists(st.tuples(st.integers(0, 15), st.integers(0, 8)), min_size=1, max_size=40))
 def test_components(spark, edges):
     df = spark.createDataFrame([(f"n{a:02d}", f"v{b}") for a, b in edges], "node string, value string")
-    got = {r["node"]: r["component"] for r in components(df).collect()}
+    got = {r["node"]: r["component"] for r in components(shared_value_edges(df, "node", "value")).collect()}
     parent = {}
 
     def find(x):
@@ -85,10 +87,18 @@ def test_components(spark, edges):
     groups = defaultdict(list)
     for a, _ in edges:
         groups[find(f"n{a:02d}")].append(f"n{a:02d}")
-    want = {n: min(ns) for ns in groups.values() for n in ns}
+    want = {n: min(ns) for ns in groups.values() for n in ns if len(set(ns)) > 1}
     assert got == want
 
 
+def test_long_chain_is_one_component(spark, monkeypatch):
+    saves = []
+    monkeypatch.setattr(graph, "saved", lambda df: saves.append(df) or saved(df))
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert {tuple(r) for r in components(chain).collect()} == {(n, 0) for n in range(301)}
+    assert len(saves) <= 2 + 2 * 12
+
+
 def _brute_poly(records):
     by_patient = defaultdict(list)
     for p, c, s, e in records:

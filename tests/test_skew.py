@@ -10,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from vitalake.operators.cooccurrence import code_pair_counts
-from vitalake.operators.graph import components
+from vitalake.operators.graph import components, shared_value_edges
 from vitalake.operators.sweeps import first_after, month_bucket, running_sum
 from vitalake.operators.versions import latest_per_key
 
@@ -71,7 +71,8 @@ def test_components_with_a_value_shared_by_a_third_of_records(spark):
     # made-up identifier values for the test
     edges = [(f"n{i:04d}", "SSN:000-00-0000" if i % 3 == 0 else f"SSN:{i}") for i in range(900)]
     edges += [(f"n{i:04d}", f"P:{i // 2}") for i in range(1, 900, 3)]
-    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "node string, value string")).collect()}
+    holders = spark.createDataFrame(edges, "node string, value string")
+    got = {r["node"]: r["component"] for r in components(shared_value_edges(holders, "node", "value")).collect()}
     parent = {}
 
     def find(x):
@@ -83,7 +84,7 @@ def test_components_with_a_value_shared_by_a_third_of_records(spark):
     groups = defaultdict(list)
     for a, _ in edges:
         groups[find(a)].append(a)
-    want = {n: min(ns) for ns in groups.values() for n in ns}
+    want = {n: min(ns) for ns in groups.values() for n in ns if len(set(ns)) > 1}
     assert got == want
 
 

@@ -12,7 +12,9 @@ side is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_conf(shuffle_partitions: int = 2000, partition_mb: int = 256) -> dict[str, str]:
@@ -51,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows written once as a table in the shared checkpoint folder, and read back from it.
+
+    Later steps neither repeat the work nor depend on the executors that did
+    it.  The table stays until the cluster clears its checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
