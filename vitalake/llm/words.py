@@ -46,11 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed_words(texts: list[str | None], breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[str | None], breaks: np.ndarray = BREAKS, stem: int = 0) -> tuple[np.ndarray, ...]:
     """64-bit hashes of the folded words of all texts in order, and where each text's words begin.
 
     The second array has one more entry than there are texts: the words of
-    text ``i`` are ``hashes[first[i]:first[i + 1]]``.
+    text ``i`` are ``hashes[first[i]:first[i + 1]]``.  With `stem`, a third
+    array has the hashes of the words' first characters, so many of them.
     """
     raw = [(t or "").encode("utf-8", "replace").lower() for t in texts]
     data = np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8)
@@ -60,8 +61,15 @@ def hashed_words(texts: list[str | None], breaks: np.ndarray = BREAKS) -> tuple[
     start, end = turns[::2], turns[1::2]
     power, inverse = _powers_to(len(data))
     total = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)])
-    hashes = mix((total[end - 1] - total[start - 1]) * inverse[start] + (end - start).astype(np.uint64))
-    return hashes, np.searchsorted(start, begins)
+
+    def hashed(to: np.ndarray) -> np.ndarray:
+        return mix((total[to - 1] - total[start - 1]) * inverse[start] + (to - start).astype(np.uint64))
+
+    found = hashed(end), np.searchsorted(start, begins)
+    if not stem:
+        return found
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), [len(data)] * stem)
+    return *found, mix(hashed(np.minimum(characters[np.searchsorted(characters, start) + stem], end)) + np.uint64(1))
 
 
 def chunked(texts: Iterable[str | None], size: int = CHUNK_BYTES) -> Iterator[tuple[int, list[str | None]]]:
