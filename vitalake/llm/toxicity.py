@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from vitalake.llm.words import PUNCTUATION_BREAKS, chunked, hashed_words
 
@@ -123,10 +124,11 @@ def _scored(lexicon: Lexicon):
     return run
 
 
-def _marked(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(_scored(lexicon), f"key {kind}, score double, best double, n_words long, "
-                                             "passages array<struct<score: double, first: int, last: int>>")
+def marked(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(key, score, best, n_words, passages)`` of ``(key, text)``; the key may be a whole row."""
+    found = "score double, best double, n_words long, passages array<struct<score: double, first: int, last: int>>"
+    schema = StructType([StructField("key", docs.schema["key"].dataType), *StructType.fromDDL(found)])
+    return docs.select("key", "text").mapInArrow(_scored(lexicon), schema)
 
 
 def learnt(docs: DataFrame, labels: DataFrame) -> Lexicon:
@@ -147,7 +149,7 @@ def learnt(docs: DataFrame, labels: DataFrame) -> Lexicon:
         (F.col("odds") > LEAST_ODDS) & (F.col("odds") > SIGNIFICANT * F.col("error"))).toPandas()
     order = np.argsort(found["word"].to_numpy().astype(np.int64).view(np.uint64))
     lexicon = Lexicon(found["word"].to_numpy().astype(np.int64).view(np.uint64)[order], found["odds"].to_numpy()[order])
-    seen = _marked(train.select("key", "text"), lexicon).join(sample, "key").select("best", "n_words", "toxic").toPandas()
+    seen = marked(train.select("key", "text"), lexicon).join(sample, "key").select("best", "n_words", "toxic").toPandas()
     # Maxima of clean texts fall off exponentially above the least score a word can have.
     clean = seen[seen["toxic"] == 0]
     excess = clean["best"][clean["best"] > 0] - LEAST_ODDS
@@ -168,16 +170,28 @@ def logistic_curve(x: np.ndarray, label: np.ndarray, rounds: int = 30) -> tuple[
     return float(found[0]), float(found[1])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+def toxic_words(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Lexicon:
+    """The lexicon of labelled documents.
+
+    Labels without a key or value are left out; of repeated ones the highest
+    counts.  Without labels of both kinds no word has a score.
+    """
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna().groupBy("key").agg(
+        F.max("toxic").alias("toxic"))
+    return learnt(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), known)
+
+
+def toxicity_scores(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(<key>, score, best, n_words, passages)`` for every row.
 
     ``score`` is the probability that a text with such a best passage is
     toxic, ``passages`` all toxic passages with their first and last word.
-    Null and empty texts have none and get the lowest score.  Labels without
-    a key or value are left out; of repeated ones the highest counts.
-    Without labels of both kinds no word has a score.
+    Null and empty texts have none and get a low score.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna().groupBy("key").agg(
-        F.max("toxic").alias("toxic"))
-    return _marked(source, learnt(source, known)).withColumnRenamed("key", key)
+    return marked(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), lexicon).withColumnRenamed("key", key)
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, least_score: float, text: str = "text") -> DataFrame:
+    """The rows whose texts score below `least_score`, with all their columns."""
+    rows = marked(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("key"), F.col(text).alias("text")), lexicon)
+    return rows.where(F.col("score") < least_score).select("key.*")
