@@ -5,11 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import mixing, sharding
+from vitalake.llm import decontamination, mixing, sharding, similarity_join, toxicity
 from vitalake.llm.words import words
 from vitalake.session import saved
 
 SHARDS = 16
+TOXIC_SCORE = 0.3
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that are likely toxic, as the labelled ones teach."""
+    lexicon = toxicity.toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.without_toxic(docs, lexicon, TOXIC_SCORE)
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return similarity_join.one_of_each_group(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that hold a benchmark item."""
+    leaks = saved(decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("document"))
+    return docs.join(leaks, F.xxhash64("doc_id", "text") == leaks["document"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +42,9 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("drop toxic documents", drop_toxic),
+    ("keep one of similar documents", drop_similar),
+    ("drop benchmark leaks", drop_leaks),
     ("mix sources to target weights", mix_sources),
     ("deal into shards", shard),
 ]
