@@ -29,7 +29,8 @@ SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("start", "<u8")])
 WORD = (1 << 64) - 1
 #: Byte-level tokenizers never join what this cuts: the text before a lone space from the space and what follows.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+ENCODED_AT_ONCE = 5_000
 
 
 def perfect_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +88,10 @@ class Encoder:
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         fresh = list({p for own in pieces for p in own if p not in self.known})
-        for piece, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.id_type).tobytes()
+        for at in range(0, len(fresh), ENCODED_AT_ONCE):
+            part = fresh[at:at + ENCODED_AT_ONCE]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[piece] = np.array(found.ids, self.id_type).tobytes()
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
