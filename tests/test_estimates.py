@@ -129,3 +129,11 @@ def test_polypharmacy_on_the_tables_matches_a_sweep(spark, sf001):
             want[p] = (best, first)
     got = {r["PATIENT"]: (r["max_concurrent"], r["first_reached"]) for r in jobs.polypharmacy_patients(spark, sf001).collect()}
     assert got == want
+
+
+def test_keyed_sample_of_everything_keeps_every_key(spark):
+    from vitalake.operators.profiling import sample_by_key
+    keys = spark.range(2000).selectExpr("cast(id as string) as Id")
+    assert sample_by_key(keys, "Id", 1.0).count() == 2000
+    assert sample_by_key(keys, "Id", 0.0).count() == 0
+    assert 800 < sample_by_key(keys, "Id", 0.5).count() < 1200

@@ -86,23 +86,3 @@ def test_components_with_a_value_shared_by_a_third_of_records(spark):
         groups[find(a)].append(a)
     want = {n: min(ns) for ns in groups.values() for n in ns if len(set(ns)) > 1}
     assert got == want
-
-
-def test_pair_tiles_and_blocks_match_brute_force(monkeypatch):
-    import pandas as pd
-
-    from vitalake.operators import cooccurrence
-    monkeypatch.setattr(cooccurrence, "TILE", 3)
-    monkeypatch.setattr(cooccurrence, "MAX_CELLS", 20)
-    rnd = random.Random(5)
-    rows = sorted({(f"p{rnd.randint(0, 30):02d}", rnd.randint(1, 25)) for _ in range(300)})
-    batch = pd.DataFrame(rows, columns=["subject", "code"])
-    got = cooccurrence._pairs_of(batch).groupby(["code_a", "code_b"])["patients"].sum().to_dict()
-    held = defaultdict(set)
-    for p, c in rows:
-        held[p].add(c)
-    want = defaultdict(int)
-    for codes in held.values():
-        for a, b in itertools.combinations(sorted(codes), 2):
-            want[(a, b)] += 1
-    assert got == dict(want)

@@ -85,6 +85,16 @@ def test_stream_upsert_restart_matches_one_run(spark, tmp_path):
     assert got == {ID_A: ("THREE", 5), ID_B: ("TWO", 2), ID_C: ("FOUR", 9)}
 
 
+def test_stream_upsert_takes_every_file_of_a_delivery(spark, tmp_path):
+    ids = [ID_A, ID_B, ID_C]
+    rows = [{"Id": i, "CITY": "one", "source_file": "p1.csv", "delivered_at": when(2)} for i in ids]
+    lake, source = str(tmp_path / "lake"), tmp_path / "src"
+    for k, row in enumerate(rows):  # each file of the one delivery arrives after the stream took the one before
+        patients(spark, [row]).coalesce(1).write.parquet(str(source / f"part{k}" / "data"))
+        start_stream_upsert(spark, f"{source}/*/data/*.parquet", lake, f"{lake}/_ck").awaitTermination()
+    assert {r["Id"] for r in Lake(spark, lake).read("silver_patients").collect()} == set(ids)
+
+
 def test_daily_counts_late_rule(spark, tmp_path):
     rows = encounters(spark, [
         {"Id": "e1", "START": "2024-03-01T10:00:00Z", "source_file": "e1.csv", "delivered_at": when(2)},

@@ -1,97 +1,20 @@
-"""Co-occurrence counts: for every pair of codes, how many subjects hold both.
+"""How many subjects hold each pair of codes.
 
-Joining a subject's codes with themselves would emit every pair of every
-subject before counting.  Instead, subjects are hash-partitioned and each
-task builds, batch by batch, a subjects-by-codes incidence matrix and
-multiplies it by its own transpose (numpy, vectorized).  The product is the
-pair count of that batch, already summed over its subjects; only non-zero
-pairs leave the task, and Spark sums them across tasks with a partial
-aggregate.  A subject's rows are never split across batches.  Each block
-only spans the codes present in it, and products are tiled, so the dense
-matrices stay bounded however large the code vocabulary is.
+A subject's distinct codes are collected once and paired in order, so the
+rows made for a subject depend on how many codes there are, never on how
+many records it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The batch functions below run in Python workers; they are shipped by value,
-# so workers need numpy and pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = "code_a long, code_b long, patients long"
-# Bounds on the dense matrices one task builds: cells of a subjects-by-codes
-# block, and codes per side of one product tile.
-MAX_CELLS = 4_000_000
-TILE = 1024
-_EMPTY = {"code_a": np.array([], dtype="int64"), "code_b": np.array([], dtype="int64"),
-          "patients": np.array([], dtype="int64")}
-
-
-def _block_pairs(subj: np.ndarray, code: np.ndarray) -> list[pd.DataFrame]:
-    """Pair counts of one block of subjects, over the codes present in the block, tile by tile."""
-    codes, cidx = np.unique(code, return_inverse=True)
-    sidx, _ = pd.factorize(subj, sort=False)
-    n_subj, n_codes = int(sidx.max()) + 1, len(codes)
-    if n_codes < 2:
-        return []
-    m = np.zeros((n_subj, n_codes), dtype=np.float32)
-    m[sidx, cidx] = 1.0
-    out = []
-    for a0 in range(0, n_codes, TILE):
-        for b0 in range(a0, n_codes, TILE):
-            prod = m[:, a0:a0 + TILE].T @ m[:, b0:b0 + TILE]
-            ia, ib = np.nonzero(prod)
-            keep = (ia + a0) < (ib + b0)
-            ia, ib = ia[keep], ib[keep]
-            if len(ia):
-                out.append(pd.DataFrame({"code_a": codes[ia + a0].astype("int64"), "code_b": codes[ib + b0].astype("int64"),
-                                         "patients": prod[ia, ib].astype("int64")}))
-    return out
-
-
-def _pairs_of(batch: pd.DataFrame) -> pd.DataFrame:
-    """Pair counts of whole subjects in `batch`, in blocks of subjects small enough for dense products."""
-    subj, code = batch["subject"].to_numpy(), batch["code"].to_numpy()
-    # rows of one subject are adjacent (sorted), so blocks cut at subject boundaries
-    starts = np.flatnonzero(np.r_[True, subj[1:] != subj[:-1]])
-    per_block = max(1, MAX_CELLS // max(1, len(np.unique(code))))
-    parts = []
-    for i in range(0, len(starts), per_block):
-        lo = starts[i]
-        hi = starts[i + per_block] if i + per_block < len(starts) else len(subj)
-        parts += _block_pairs(subj[lo:hi], code[lo:hi])
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(_EMPTY)
-
-
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carry: pd.DataFrame | None = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if not len(pdf):
-            continue
-        last = pdf["subject"].iloc[-1]
-        tail = (pdf["subject"] == last).to_numpy()
-        carry, done = pdf[tail], pdf[~tail]
-        if len(done):
-            yield _pairs_of(done)
-    if carry is not None and len(carry):
-        yield _pairs_of(carry)
-
 
 def code_pair_counts(df: DataFrame, subject: str = "PATIENT", code: str = "CODE") -> DataFrame:
     """Distinct subjects holding both codes, per unordered pair ``code_a < code_b`` held by anyone."""
-    held = df.select(F.col(subject).alias("subject"), F.col(code).cast("long").alias("code")).where(
-        F.col("subject").isNotNull() & F.col("code").isNotNull()).distinct()
-    grouped = held.repartition("subject").sortWithinPartitions("subject")
-    partial = grouped.mapInPandas(_pair_counts, PAIR_SCHEMA)
-    return partial.groupBy("code_a", "code_b").agg(F.sum("patients").cast("bigint").alias("patients"))
+    held = df.select(F.col(subject).alias("subject"), F.col(code).cast("long").alias("code")).dropna()
+    codes = held.groupBy("subject").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    first = codes.select("codes", F.posexplode("codes").alias("at", "code_a"))
+    pairs = first.select("code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b"))
+    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("patients"))

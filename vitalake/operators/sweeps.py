@@ -61,13 +61,16 @@ def first_after(queries: DataFrame, targets: DataFrame, groups: Sequence[str], t
     q = queries.withColumns({"__b": bucket(F.col(time)), "__kind": F.lit(1)})
     t = targets.select(*groups, time).withColumns({"__b": bucket(F.col(time)), "__kind": F.lit(0)})
     both = q.unionByName(t, allowMissingColumns=True)
-    following = Window.partitionBy(*groups, "__b").orderBy(time, "__kind").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, so that the frame only grows and each row costs the same.
+    following = Window.partitionBy(*groups, "__b").orderBy(F.col(time).desc(), F.col("__kind").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     near = both.withColumn("__near", F.min(F.when(F.col("__kind") == 0, F.col(time))).over(following)).where(
         F.col("__kind") == 1)
     mins = t.groupBy(*groups, "__b").agg(F.min(time).alias("__m")).withColumn("__kind", F.lit(0))
     marks = q.select(*groups, "__b").distinct().withColumns({"__m": F.lit(None).cast(mins.schema["__m"].dataType),
                                                              "__kind": F.lit(1)})
-    later_rows = Window.partitionBy(*groups).orderBy("__b", "__kind").rowsBetween(1, Window.unboundedFollowing)
+    later_rows = Window.partitionBy(*groups).orderBy(F.col("__b").desc(), F.col("__kind").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     later = mins.unionByName(marks).withColumn("__later", F.min("__m").over(later_rows)).where(
         F.col("__kind") == 1).select(*groups, "__b", "__later")
     return near.join(later, groups + ["__b"], "left").withColumn(out, F.least("__near", "__later")).drop(

@@ -73,7 +73,7 @@ def ingest_bronze(
             return name, "ok", n, None
         except Exception as exc:  # one failing feed must not stop the others
             log.error("bronze ingest of %s failed: %s", name, exc)
-            return name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}"
+            return name, "failed", 0, f"{type(exc).__name__}: {exc}"
 
     # Feeds are independent Spark jobs; submitting them together lets the
     # scheduler fill the cluster when one feed alone would not.

@@ -33,7 +33,7 @@ def refresh_lakehouse(spark: SparkSession, landing: str, lake_root: str, build_g
             rows = curate_incremental(spark, bronze_history(lake, name), lake_root, entity).count()
             out.append((entity.table, "ok", rows))
         except Exception as exc:  # one failing entity does not stop the others
-            out.append((entity.table, f"failed: {type(exc).__name__}: {str(exc)[:300]}", None))
+            out.append((entity.table, f"failed: {type(exc).__name__}: {exc}", None))
     if build_gold and all(status.get(n) == "ok" for n in ("patients", "encounters", "medications")):
         star = build_star(spark, bronze_history(lake, "patients"), bronze_history(lake, "encounters"),
                           bronze_history(lake, "medications"), lake_root)

@@ -37,8 +37,10 @@ def curate_silver_patients(spark: SparkSession, folder: str, lake_root: str | No
                            at: dt.datetime | None = None) -> DataFrame:
     """First curation run: clean the whole patient history and create silver_patients."""
     lake_root = lake_root or fresh_lake(spark)
-    curate_silver(spark, {"patients": inputs.feed(spark, folder, "patients")}, lake_root, at,
-                  {"patients": ENTITIES["patients"]})
+    status = curate_silver(spark, {"patients": inputs.feed(spark, folder, "patients")}, lake_root, at,
+                           {"patients": ENTITIES["patients"]}).first()
+    if status["status"] == "failed":
+        raise RuntimeError(f"silver_patients was not curated: {status['error']}")
     return Lake(spark, lake_root).read("silver_patients")
 
 
