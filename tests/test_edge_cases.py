@@ -128,16 +128,16 @@ def test_repeated_source_key_is_rejected_before_writing(spark, tmp_path):
     bad = patients(spark, [{"Id": ID_B, "CITY": "x"}, {"Id": ID_B, "CITY": "y"}])
     with pytest.raises(RepeatedKeyError):
         write_silver(lake, "silver_patients", bad, ("Id",))
-    assert lake.version("silver_patients") == 1 and lake.read("silver_patients").count() == 1
+    assert [r["Id"] for r in lake.read("silver_patients").collect()] == [ID_A]
 
 
-def test_failed_publish_leaves_previous_version_readable(spark, tmp_path):
+def test_failed_publish_leaves_previous_content_readable(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.publish(patients(spark, [{"Id": ID_A}]), "t")
     failing = patients(spark, [{"Id": ID_B}]).withColumn("LAT", F.lit(1) / F.lit(0))
     with pytest.raises(Exception):
         lake.publish(failing, "t")
-    assert lake.version("t") == 1 and [r["Id"] for r in lake.read("t").collect()] == [ID_A]
+    assert [r["Id"] for r in lake.read("t").collect()] == [ID_A]
 
 
 def test_incremental_resume_matches_single_run(spark, sf001, tmp_path):
@@ -147,7 +147,24 @@ def test_incremental_resume_matches_single_run(spark, sf001, tmp_path):
     for _ in range(5):
         part = curate_incremental(spark, hist, str(tmp_path / "b"), ENTITIES["patients"], max_deliveries=3)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, part.collect()))
-    assert Lake(spark, str(tmp_path / "b")).version("silver_patients") == 5
+    assert len(list((tmp_path / "b" / "silver_patients").glob("content-*"))) == 5
+
+
+def test_incremental_job_creates_then_upserts(spark, tiny, tmp_path):
+    from vitalake.plans import inputs, runs
+    hist = inputs.feed(spark, tiny, "conditions")
+    got = runs.curate_silver_conditions_incremental(spark, tiny, str(tmp_path / "a"))
+    assert len(list((tmp_path / "a" / "silver_conditions").glob("content-*"))) == 2
+    once = curate_incremental(spark, hist, str(tmp_path / "b"), ENTITIES["conditions"])
+    assert got.exceptAll(once).count() == 0 and once.exceptAll(got).count() == 0
+
+
+def test_keyless_feed_applies_each_delivery_once(spark, tiny, tmp_path):
+    from vitalake.plans import inputs
+    hist = inputs.feed(spark, tiny, "medications")
+    for most in (2, None, None):
+        got = curate_incremental(spark, hist, str(tmp_path / "lake"), ENTITIES["medications"], most)
+    assert got.count() == hist.count()
 
 
 def test_as_of_law(spark, sf001):

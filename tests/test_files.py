@@ -19,14 +19,15 @@ def _line(values: dict) -> str:
 def test_csv_text_round_trips_exactly(spark, tmp_path):
     # made-up field values covering quoting cases
     fields = {"Id": '"x ""q"", y"', "ZIP": "02134", "CITY": '" padded "', "ADDRESS": '"two\nlines"',
-              "MAIDEN": '""', "SUFFIX": "", "FIRST": "NA", "LAST": "Zoë", "LAT": "40.5"}
+              "MAIDEN": '""', "SUFFIX": "", "FIRST": "NA", "LAST": "Zoë", "LAT": "40.5",
+              "COUNTY": "\ue000"}
     folder = tmp_path / "patients" / "d1"
     folder.mkdir(parents=True)
     (folder / "patients_2024-01.csv").write_text(HEADER + "\n" + _line(fields) + "\n", encoding="utf-8")
     r = read_csv(spark, str(tmp_path / "patients"), PATIENTS.schema).first()
     assert r["Id"] == 'x "q", y' and r["ZIP"] == "02134" and r["CITY"] == " padded "
     assert r["ADDRESS"] == "two\nlines" and r["MAIDEN"] == "" and r["SUFFIX"] is None
-    assert r["FIRST"] == "NA" and r["LAST"] == "Zoë" and r["LAT"] == 40.5
+    assert r["FIRST"] == "NA" and r["LAST"] == "Zoë" and r["LAT"] == 40.5 and r["COUNTY"] == "\ue000"
     assert r["source_file"] == "patients_2024-01.csv"
 
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.rows import ID_A, ID_B, encounters, patients, when
+from vitalake.functions.keys import text_surrogate_key
+from vitalake.operators.gold import dim_patient, fact_medications
+from vitalake.operators.cleaning import clean_patients
 from vitalake.plans import jobs, runs
+from vitalake.plans.gold import refresh_fact
 from vitalake.plans.storage import Lake
 
 
@@ -40,3 +45,38 @@ def test_fact_sums_equal_latest_versions(spark, sf001):
     f = jobs.fact_encounters(spark, sf001).agg(F.sum("total_claim_cost")).first()[0]
     e = jobs.latest_encounters(spark, sf001).agg(F.sum("TOTAL_CLAIM_COST")).first()[0]
     assert abs(f - e) < 1e-6 * abs(e)
+
+
+def test_refresh_merges_late_files_and_patients(spark, tmp_path):
+    lake = tmp_path / "lake"
+    visits = [{"Id": "e1", "PATIENT": ID_A, "START": "2024-01-05T10:00:00Z", "STOP": "2024-01-05T10:45:30Z",
+               "ENCOUNTERCLASS": " Wellness ", "source_file": "e1.csv", "delivered_at": when(2)},
+              {"Id": "e2", "PATIENT": ID_B, "START": "2024-01-31T23:59:59Z", "source_file": "e2.csv", "delivered_at": when(2)}]
+    people = [{"Id": ID_A, "source_file": "p1.csv", "delivered_at": when(2)},
+              {"Id": ID_B, "source_file": "p2.csv", "delivered_at": when(2)}]
+
+    def refresh(n_people, n_visits):
+        found = refresh_fact(spark, patients(spark, people[:n_people]), encounters(spark, visits[:n_visits]), str(lake))
+        return {r["encounter_id"]: r for r in found.collect()}
+
+    sk = {r["Id"]: r["sk"] for r in patients(spark, people).select("Id", text_surrogate_key("Id").alias("sk")).collect()}
+    first = refresh(1, 1)["e1"]
+    assert (first["patient_sk"], first["date_key"], first["encounter_class"], first["duration_minutes"]) == (
+        sk[ID_A], 20240105, "wellness", 45)
+    second = refresh(1, 2)  # a file with the same arrival time as one already merged
+    assert (second["e2"]["patient_sk"], second["e2"]["date_key"], second["e2"]["duration_minutes"]) == (-1, 20240131, None)
+    assert refresh(2, 2)["e2"]["patient_sk"] == sk[ID_B]
+    written = set(lake.glob("*/content-*"))
+    assert len(refresh(2, 2)) == 2 and set(lake.glob("*/content-*")) == written
+
+
+def test_medication_fact_values(spark):
+    from vitalake.sources.files import with_lineage_schema
+    from vitalake.sources.feeds import MEDICATIONS
+    rows = [("2024-02-03T04:05:06Z", None, ID_A, "pay", e, 7, "drug", 1.5, 1.0, 2, 3.0, None, None, "m.csv", when(d))
+            for e, d in (("e1", 2), ("e1", 5), ("e9", 2))]
+    meds = spark.createDataFrame(rows, with_lineage_schema(MEDICATIONS.schema))
+    dim = dim_patient(clean_patients(patients(spark, [{"Id": ID_B}])))
+    got = fact_medications(meds, encounters(spark, [{"Id": "e1"}]), dim).collect()
+    assert sorted((r["encounter_id"], r["encounter_known"], r["patient_sk"], r["date_key"], r["total_cost"]) for r in got) == [
+        ("e1", True, -1, 20240203, 3.0), ("e9", False, -1, 20240203, 3.0)]

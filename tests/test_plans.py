@@ -51,12 +51,7 @@ def test_time_travel_filter_reaches_the_scan(spark, sf001):
 
 @pytest.mark.parametrize("name", ["clean_patients", "profile_patients", "numeric_summary", "fact_encounters",
                                   "gold_encounter_report", "polypharmacy_patients", "readmissions_30d",
-                                  "key_duplicate_summary", "referential_integrity", "patient_scd2_history"])
+                                  "key_duplicate_summary", "comorbidity_pairs", "referential_integrity", "patient_scd2_history"])
 def test_no_python_in_the_plan(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
-
-
-def test_only_pair_counting_uses_arrow_batches(spark, sf001):
-    p = plan(jobs.comorbidity_pairs(spark, sf001))
-    assert "MapInPandas" in p or "MapInArrow" in p

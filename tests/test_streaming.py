@@ -104,15 +104,16 @@ def test_daily_counts_late_rule(spark, tmp_path):
         {"Id": "e4", "START": "2024-01-26T23:00:00Z", "source_file": "e3.csv", "delivered_at": when(9)},
         {"Id": "e7", "START": "2024-03-06T12:00:00Z", "source_file": "e3.csv", "delivered_at": when(9)},
         {"Id": "e5", "START": "bad", "source_file": "e3.csv", "delivered_at": when(9)}])
-    _deliver_parquet(rows, tmp_path / "src", "encounters")
+    _deliver_parquet(rows.where("Id <> 'e6'"), tmp_path / "src", "encounters")
+    # a second file of the second delivery, which arrives under the same name and time
+    rows.where("Id = 'e6'").coalesce(1).write.parquet(str(tmp_path / "src" / "encounters" / "more" / "data"))
     lake = str(tmp_path / "lake")
     for _ in range(2):
         start_daily_counts(spark, f"{tmp_path}/src/encounters/*/data/*.parquet", lake, f"{lake}/_ck",
-                           compact_after=1).awaitTermination()
-    assert len(Lake(spark, lake).last_commit("daily_encounter_counts_batches")["dirs"]) == 1
+                           files_per_batch=2).awaitTermination()
     got = {str(r["day"]): (r["rows"], r["late_rows"]) for r in daily_counts(spark, lake).collect()}
-    # before batch 2 the watermark is 2024-03-01T10:00 minus 35 days = 2024-01-26T10:00;
-    # before batch 3 it is 2024-04-10T10:00 minus 35 days = 2024-03-06T10:00
+    # before delivery 2 the watermark is 2024-03-01T10:00 minus 35 days = 2024-01-26T10:00;
+    # before delivery 3 it is 2024-04-10T10:00 minus 35 days = 2024-03-06T10:00
     assert got == {"2024-03-01": (1, 0), "2024-01-25": (0, 1), "2024-01-26": (1, 1), "2024-04-10": (1, 0),
                    "2024-03-06": (1, 0)}
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators import gold
 from vitalake.operators.cleaning import clean_patients
+from vitalake.operators.merge import upsert
 from vitalake.operators.versions import latest_per_key
 from vitalake.plans.lineage import epoch_micros
-from vitalake.plans.silver import delivery_list
+from vitalake.plans.silver import delivered, new_deliveries
 from vitalake.plans.storage import Lake
+from vitalake.session import saved
 from vitalake.sources.feeds import ENCOUNTERS
 
 
@@ -30,7 +33,7 @@ def build_star(spark: SparkSession, patients: DataFrame, encounters: DataFrame,
                lake_root: str) -> DataFrame:
     """Write dim_patient, dim_date, fact_encounters and fact_medications; one row count per table.
 
-    Each table is published as a version of its own; the dimension is
+    Each table is published on its own; the dimension is
     checked for surrogate-key collisions before anything is written, and the
     facts are written from the published dimension, so every fact key
     resolves to a dimension row (or to the unknown member).
@@ -47,35 +50,43 @@ def build_star(spark: SparkSession, patients: DataFrame, encounters: DataFrame,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-STATE = "fact_encounters_source"
+FACT = "fact_encounters"
+LATEST = "fact_encounters_source"
 
 
 def refresh_fact(spark: SparkSession, patients: DataFrame, encounters: DataFrame, lake_root: str,
                  until: dt.datetime | None = None) -> DataFrame:
-    """Bring fact_encounters up to date with every delivery that arrived by `until` (all when None).
-
-    The job keeps the latest version of every encounter seen so far
-    (``fact_encounters_source``, merged with each new delivery by the usual
-    version rule) and rebuilds the fact from it against the patients cleaned
-    over every patient delivery so far.  A fact whose patient arrived late,
-    or stopped surviving cleaning, is re-keyed on the next run.  The commit
-    of each run records its arrival horizon, so a stopped run is simply
-    repeated.
+    """Merge every delivery that arrived by `until` (all when None) and is not yet in fact_encounters into it.
+
+    Only encounters that were delivered, or whose patient was, are computed
+    again and upserted by encounter id; so a fact whose patient arrived late,
+    or stopped surviving cleaning, is re-keyed.  The latest version of every
+    encounter is kept beside the fact (``fact_encounters_source``), since a
+    patient can change long after the visit was delivered.  The fact is
+    published last, together with the deliveries it holds: a run stopped
+    before that is simply repeated, and one without news writes nothing.
     """
     lake = Lake(spark, lake_root)
-    last = lake.last_commit(STATE)
-    horizon = last["horizon"] if last else None
-    new_enc = encounters if horizon is None else encounters.where(F.unix_micros("delivered_at") > F.lit(horizon))
+    feeds = {"patients": patients, "encounters": encounters}
     if until is not None:
-        bound = F.lit(epoch_micros(until))
-        new_enc = new_enc.where(F.unix_micros("delivered_at") <= bound)
-        patients = patients.where(F.unix_micros("delivered_at") <= bound)
-    arrived = delivery_list(new_enc)
-    if arrived or horizon is None:
-        merged = new_enc if horizon is None else lake.read(STATE).unionByName(new_enc)
-        latest = latest_per_key(merged, ENCOUNTERS.key)
-        new_horizon = max([us for _, us in arrived], default=horizon or 0)
-        lake.publish(latest, STATE, {"horizon": new_horizon})
-    dim = gold.dim_patient(clean_patients(patients))
-    lake.publish(gold.fact_encounters(lake.read(STATE), dim), "fact_encounters")
-    return lake.read("fact_encounters")
+        feeds = {n: df.where(F.unix_micros("delivered_at") <= F.lit(epoch_micros(until))) for n, df in feeds.items()}
+    done = lake.progress(FACT)
+    news = {n: saved(new_deliveries(df, None if done is None else done.where(F.col("feed") == n)))
+            for n, df in feeds.items()}
+    if done is not None and all(n.isEmpty() for n in news.values()):
+        return lake.read(FACT)
+    arrived = delivered(feeds["encounters"], news["encounters"])
+    known = lake.read(LATEST).unionByName(arrived) if lake.exists(LATEST) else arrived
+    lake.publish(latest_per_key(known, ENCOUNTERS.key), LATEST)
+    touched = lake.read(LATEST)
+    if done is not None:
+        changed = delivered(feeds["patients"], news["patients"]).select(F.col("Id").alias("PATIENT"))
+        ids = arrived.select("Id").union(touched.join(changed, "PATIENT", "left_semi").select("Id"))
+        touched = saved(touched.join(ids, "Id", "left_semi"))
+    visitors = feeds["patients"].join(touched.select(F.col("PATIENT").alias("Id")), "Id", "left_semi")
+    fact = gold.fact_encounters(touched, gold.dim_patient(clean_patients(visitors)))
+    held = reduce(DataFrame.union, [df.withColumn("feed", F.lit(n)) for n, df in news.items()])
+    if done is not None:
+        fact, held = upsert(lake.read(FACT), fact, ["encounter_id"]), done.union(held)
+    lake.publish(fact, FACT, held)
+    return lake.read(FACT)

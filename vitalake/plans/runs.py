@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
 from vitalake.operators.cleaning import clean_patients
 from vitalake.operators.versions import latest_per_key
 from vitalake.operators.violations import split_quarantine
@@ -52,8 +54,15 @@ def curate_silver_entities(spark: SparkSession, folder: str, lake_root: str | No
 
 
 def _incremental(spark, folder, feed, lake_root, max_deliveries):
-    return curate_incremental(spark, inputs.feed(spark, folder, feed), lake_root or fresh_lake(spark),
-                              ENTITIES[feed], max_deliveries)
+    """Create the silver table from the first delivery, the full extract, then resume and upsert the others."""
+    lake_root, entity, history = lake_root or fresh_lake(spark), ENTITIES[feed], inputs.feed(spark, folder, feed)
+    if not Lake(spark, lake_root).exists(entity.table):
+        created = curate_incremental(spark, history, lake_root, entity, max_deliveries=1)
+        if max_deliveries is not None:
+            max_deliveries -= 1
+            if max_deliveries <= 0:
+                return created
+    return curate_incremental(spark, history, lake_root, entity, max_deliveries)
 
 
 def curate_silver_incremental(spark: SparkSession, folder: str, lake_root: str | None = None,
@@ -126,10 +135,12 @@ def refresh_fact_encounters(spark: SparkSession, folder: str, lake_root: str | N
     """Refresh the encounter fact in `runs` successive runs over the arriving deliveries, then once more."""
     lake_root = lake_root or fresh_lake(spark)
     p, e = inputs.feed(spark, folder, "patients"), inputs.feed(spark, folder, "encounters")
-    arrivals = sorted({us for _, us in gold_plan.delivery_list(e)} | {us for _, us in gold_plan.delivery_list(p)})
-    step = max(1, len(arrivals) // max(1, runs))
-    for us in arrivals[step - 1::step]:
-        gold_plan.refresh_fact(spark, p, e, lake_root, dt.datetime.fromtimestamp(us / 1e6, dt.timezone.utc))
+    arrivals = p.select("delivered_at").union(e.select("delivered_at")).where("delivered_at is not null").distinct()
+    # one row per arrival of a file, so a single task can number them
+    parts = arrivals.withColumn("run", F.ntile(runs).over(Window.orderBy("delivered_at")))
+    ends = parts.groupBy("run").agg(F.max(F.unix_micros("delivered_at")).alias("us")).orderBy("run").collect()
+    for end in ends:
+        gold_plan.refresh_fact(spark, p, e, lake_root, dt.datetime.fromtimestamp(end["us"] / 1e6, dt.timezone.utc))
     return gold_plan.refresh_fact(spark, p, e, lake_root).select(
         "encounter_id", "patient_sk", "date_key", "encounter_class", "organization", "payer", "code",
         "base_cost", "total_claim_cost", "payer_coverage", "duration_minutes")

@@ -1,32 +1,26 @@
 """Lake tables on any Hadoop-compatible file system (local, HDFS, S3A).
 
-Bronze tables are append-only Parquet directories partitioned by load date:
-each append is one Spark write whose files become visible at job commit.
-
-Silver and gold tables are *versioned*: every publish writes the complete
-new content to a fresh directory and then creates one small commit file
-``_commits/<version>.json`` naming that directory.  Readers take the
-directory of the highest commit, so a write that fails before its commit
-leaves the previous version readable, and a commit file can carry the
-bookkeeping of the run that produced it (for example which deliveries it
-has applied), making that bookkeeping atomic with the data.  Commit files
-are created without overwrite, so two writers racing for one version fail
-instead of silently losing an update.
-
-Limits: one writer per table at a time; each publish rewrites the whole
-table; directories of old versions and of failed runs are left in place for
+Append-only tables are plain Parquet folders: each append is one Spark write
+whose files become visible when the job commits.
+
+Replaceable tables (silver and gold) write their complete new content to a
+fresh folder and then swap one small pointer file that names it, so a failed
+write leaves the old content readable.  A publish may carry the progress of
+the run that made it, as rows (say, the deliveries applied so far); they lie
+in the same folder and so change together with the data.
+
+One writer per table at a time.  Folders of earlier content stay in place for
 the caller to remove.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMITS = "_commits"
+POINTER = "_current"
 
 
 class Lake:
@@ -36,124 +30,81 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system helpers (metadata only; data moves through Spark) --
-    def _path(self, p: str):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _exists(self, p: str) -> bool:
-        fs, path = self._path(p)
-        return bool(fs.exists(path))
-
-    def _list(self, p: str) -> list[str]:
-        fs, path = self._path(p)
-        if not fs.exists(path):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(path))
-
-    def _write_new(self, p: str, text: str) -> None:
-        fs, path = self._path(p)
-        out = fs.create(path, False)
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _exists(self, path: str) -> bool:
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p))
+
+    def _current(self, table: str) -> str | None:
+        """The folder of a table's current content, or None for an absent or append-only table."""
+        pointer = f"{self.path(table)}/{POINTER}"
+        if not self._exists(pointer):
+            return None
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pointer)
+        stream = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).open(path)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            return f"{self.path(table)}/{stream.readUTF()}"
         finally:
-            out.close()
+            stream.close()
 
-    def _read_text(self, p: str) -> str:
-        fs, path = self._path(p)
-        stream = fs.open(path)
+    def _point_to(self, table: str, name: str) -> None:
+        """Swap the pointer file in one rename."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsc.hadoopConfiguration()
+        new, pointer = (hadoop.Path(f"{self.path(table)}/{n}") for n in (f"{POINTER}-{name}", POINTER))
+        out = new.getFileSystem(conf).create(new, False)
         try:
-            return str(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            out.writeUTF(name)
         finally:
-            stream.close()
+            out.close()
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf).rename(
+            new.getFileSystem(conf).makeQualified(new), new.getFileSystem(conf).makeQualified(pointer), options)
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def exists(self, table: str) -> bool:
+        return self._exists(self.path(table)) and (self._current(table) is not None
+                                                   or self._exists(f"{self.path(table)}/_SUCCESS"))
 
-    # -- append-only tables --
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(table))
-
-    # -- versioned tables --
-    def commits(self, table: str) -> list[dict]:
-        """Commit records of a versioned table, oldest first."""
-        base = f"{self.path(table)}/{COMMITS}"
-        return [json.loads(self._read_text(f"{base}/{n}")) for n in self._list(base) if n.endswith(".json")]
-
-    def last_commit(self, table: str) -> dict | None:
-        """The commit record of the current version, or None before the first publish."""
-        v = self.version(table)
-        return json.loads(self._read_text(f"{self.path(table)}/{COMMITS}/{v:08d}.json")) if v else None
-
-    def version(self, table: str) -> int:
-        names = [n for n in self._list(f"{self.path(table)}/{COMMITS}") if n.endswith(".json")]
-        return int(names[-1].split(".")[0]) if names else 0
+        """Add rows to an append-only table."""
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
-        return self.version(table) > 0 or (self._exists(self.path(table)) and not self._exists(
-            f"{self.path(table)}/{COMMITS}") and self._exists(f"{self.path(table)}/_SUCCESS"))
-
-    def current_dir(self, table: str) -> str:
-        v = self.version(table)
-        if v == 0:
-            raise FileNotFoundError(f"table {table} has no published version under {self.root}")
-        meta = json.loads(self._read_text(f"{self.path(table)}/{COMMITS}/{v:08d}.json"))
-        return f"{self.path(table)}/{meta['dir']}"
-
-    def publish(self, df: DataFrame, table: str, note: dict | None = None, mode: str = "replace") -> int:
-        """Write `df` as the next version of `table` and commit it; returns the new version number.
-
-        With ``mode="append"`` the new version holds the current content plus
-        `df`: only the new rows are written, into a directory that the commit
-        lists beside the earlier ones.
-        """
-        v = self.version(table) + 1
-        name = f"v{v:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self.path(table)}/{name}")
-        dirs = [name]
-        if mode == "append" and v > 1:
-            prev = json.loads(self._read_text(f"{self.path(table)}/{COMMITS}/{v - 1:08d}.json"))
-            dirs = prev.get("dirs", [prev["dir"]]) + [name]
-        meta = {"dir": name, "dirs": dirs, **(note or {})}
-        self._write_new(f"{self.path(table)}/{COMMITS}/{v:08d}.json", json.dumps(meta, sort_keys=True, default=str))
-        return v
+    def publish(self, df: DataFrame, table: str, progress: DataFrame | None = None) -> None:
+        """Replace the content of `table` by `df`, and its progress rows by `progress`."""
+        name = f"content-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(table)}/{name}/rows")
+        if progress is not None:
+            progress.write.parquet(f"{self.path(table)}/{name}/progress")
+        self._point_to(table, name)
+
+    def read(self, table: str) -> DataFrame:
+        """Current content of a table."""
+        current = self._current(table)
+        return self.spark.read.parquet(f"{current}/rows" if current else self.path(table))
+
+    def progress(self, table: str) -> DataFrame | None:
+        """The progress rows published with the current content, if any."""
+        current = self._current(table)
+        return self.spark.read.parquet(f"{current}/progress") if current and self._exists(f"{current}/progress") else None
 
     def register(self, table: str, database: str, partitioned: bool = False) -> str:
         """Name the table's current content in the catalog as ``<database>.<table>``; returns the name.
 
-        A versioned table's catalog entry is pointed at the directory of its
-        current version (``ALTER TABLE ... SET LOCATION``), so catalog readers
-        switch to a new version only after its commit.  Append-only tables
-        are registered at their folder, with their partitions recovered.
+        Register a replaceable table again after each publish, so that catalog
+        readers move on to its new content.
         """
-        name = f"`{database}`.`{table}`"
-        versioned = self.version(table) > 0
-        if versioned:
-            meta = self.last_commit(table)
-            dirs = meta.get("dirs", [meta["dir"]])
-            if len(dirs) != 1:
-                raise ValueError(f"{table} spans {len(dirs)} directories; read it with Lake.read")
-            location = f"{self.path(table)}/{dirs[0]}"
-        else:
-            location = self.path(table)
+        name, current = f"`{database}`.`{table}`", self._current(table)
+        location = f"{current}/rows" if current else self.path(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        if self.spark.catalog.tableExists(f"{database}.{table}"):
-            if versioned:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
+        if not self.spark.catalog.tableExists(f"{database}.{table}"):
             self.spark.catalog.createTable(f"{database}.{table}", path=location, source="parquet")
+        elif current:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(f"{database}.{table}")
         return f"{database}.{table}"
-
-    def read(self, table: str) -> DataFrame:
-        """Current content of a versioned table, or the whole of an append-only table."""
-        if self.version(table) == 0:
-            return self.spark.read.parquet(self.path(table))
-        meta = json.loads(self._read_text(f"{self.path(table)}/{COMMITS}/{self.version(table):08d}.json"))
-        return self.spark.read.parquet(*[f"{self.path(table)}/{d}" for d in meta.get("dirs", [meta["dir"]])])

@@ -1,28 +1,23 @@
 """Streaming daily encounter counts by event time, with late rows counted apart.
 
-Event time is the visit START (UTC); windows are UTC calendar days.  Before
-each micro-batch the watermark is the latest START seen in all earlier
-batches minus the allowed delay (35 days); a row whose day ends at or
+Event time is the visit START (UTC); windows are UTC calendar days.  The
+watermark of a delivery is the latest START in all deliveries that arrived
+before it, minus the allowed delay (35 days).  A row whose day ends at or
 before that watermark is late and is counted in ``late_rows`` instead of
 ``rows``.
 
-Spark's built-in late-row filter judges a batch against the watermark of
-the batch *before* it (it lags one batch, by design, to support chains of
-stateful operators), which is not this rule.  So each micro-batch is
-handled in ``foreachBatch``: the stream's only state is one number, the
-running maximum event time, kept in the commit record of the batch that
-produced it.  Every batch appends its per-day on-time and late counts as a
-new version tagged with its batch id; Spark numbers batches in order, so a
-replayed batch finds its id at or below the last committed one and is
-skipped.  The final counts are per-day sums of the
-appended partial counts, a small aggregation.
+All rows of one delivery and day are late or on time together, so the stream
+only counts rows by delivery and day, in Spark's own checkpointed state, and
+`daily_counts` applies the rule to those few counts.  The result depends
+neither on how a delivery is split into files nor on how Spark groups files
+into batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,61 +27,37 @@ from vitalake.sources.feeds import ENCOUNTERS
 from vitalake.sources.files import with_lineage_schema
 from vitalake.streaming.ingest import MAX_FILE_AGE
 
-TABLE = "daily_encounter_counts_batches"
+TABLE = "daily_encounter_counts_by_delivery"
 DAY_MICROS = 86_400_000_000
 
 
-def batch_counts(batch: DataFrame, watermark_us: int | None) -> DataFrame:
-    """Per-day on-time and late row counts of one batch against `watermark_us` (None: nothing late)."""
-    day = utc_date("START")
-    day_end_us = (F.unix_date(day).cast("bigint") + 1) * F.lit(DAY_MICROS)
-    late = F.lit(False) if watermark_us is None else day_end_us <= F.lit(watermark_us)
-    return batch.where(day.isNotNull()).groupBy(day.alias("day")).agg(
-        F.count_if(~late).alias("rows"), F.count_if(late).alias("late_rows"))
-
-
-COMPACT_AFTER = 200
-
-
-def process_batch(lake: Lake, batch: DataFrame, batch_id: int, delay: dt.timedelta,
-                  compact_after: int = COMPACT_AFTER) -> None:
-    """Count one micro-batch against the watermark of all earlier batches and commit it once."""
-    last = lake.last_commit(TABLE)
-    if last is not None and last["batch_id"] >= batch_id:
-        return
-    seen = last["max_event_us"] if last else None
-    watermark = None if seen is None else seen - delay // dt.timedelta(microseconds=1)
-    batch = batch.persist()
-    top = batch.agg(F.max(F.unix_micros(parse_utc_time("START")))).first()[0]
-    newest = max([v for v in (seen, top) if v is not None], default=None)
-    note = {"batch_id": batch_id, "max_event_us": newest}
-    lake.publish(batch_counts(batch, watermark), TABLE, note, mode="append")
-    batch.unpersist()
-    if len(lake.last_commit(TABLE).get("dirs", [])) > compact_after:
-        # many small batch directories: publish their per-day sums as one, same bookkeeping
-        lake.publish(summed(lake.read(TABLE)), TABLE, note)
-
-
 def start_daily_counts(spark: SparkSession, source_glob: str, lake_root: str, checkpoint: str,
-                       delay: dt.timedelta = dt.timedelta(days=35), trigger: str = "available_now",
-                       files_per_batch: int = 1, compact_after: int = COMPACT_AFTER) -> StreamingQuery:
-    """Start the stream over stored encounter files (Parquet with lineage), one delivery per batch."""
+                       trigger: str = "available_now", files_per_batch: int = 1000) -> StreamingQuery:
+    """Start the stream over stored encounter files (Parquet with lineage columns)."""
     lake = Lake(spark, lake_root)
-    schema = with_lineage_schema(ENCOUNTERS.schema)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .option("maxFileAge", MAX_FILE_AGE).parquet(source_glob))
-    w = stream.writeStream.foreachBatch(lambda b, i: process_batch(lake, b, i, delay, compact_after)).option(
+    rows = (spark.readStream.schema(with_lineage_schema(ENCOUNTERS.schema)).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", MAX_FILE_AGE).parquet(source_glob))
+    counts = rows.withColumn("day", utc_date("START")).where("day is not null").groupBy(
+        "source_file", "delivered_at", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(parse_utc_time("START"))).alias("latest_us"))
+    # every batch hands over all counts so far, so a replayed batch publishes the same table again
+    w = counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: lake.publish(batch, TABLE)).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
     return w.start()
 
 
-def summed(parts: DataFrame) -> DataFrame:
-    """Per-day sums of partial counts."""
-    return parts.groupBy("day").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                    F.sum("late_rows").cast("bigint").alias("late_rows"))
-
-
-def daily_counts(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Final per-day counts from every committed batch."""
-    return summed(Lake(spark, lake_root).read(TABLE))
+def daily_counts(spark: SparkSession, lake_root: str, delay: dt.timedelta = dt.timedelta(days=35)) -> DataFrame:
+    """On-time and late rows of every day, from all deliveries the stream has taken."""
+    counts = Lake(spark, lake_root).read(TABLE)
+    # one row per delivery, so a single task can order them
+    earlier = Window.orderBy("delivered_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counts.groupBy("source_file", "delivered_at").agg(F.max("latest_us").alias("latest_us")).select(
+        F.col("source_file").alias("file"), F.col("delivered_at").alias("at"),
+        (F.max("latest_us").over(earlier) - F.lit(delay // dt.timedelta(microseconds=1))).alias("watermark"))
+    judged = counts.join(marks, F.col("source_file").eqNullSafe(F.col("file")) & F.col("delivered_at").eqNullSafe(F.col("at")))
+    day_end = (F.unix_date("day").cast("bigint") + 1) * F.lit(DAY_MICROS)
+    late = F.coalesce(day_end <= F.col("watermark"), F.lit(False))
+    return judged.groupBy("day").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("rows"))).cast("bigint").alias("rows"),
+        F.sum(F.when(late, F.col("rows")).otherwise(0)).cast("bigint").alias("late_rows"))
