@@ -138,6 +138,7 @@ def test_refresh_lakehouse_end_to_end_and_rerun(spark, tmp_path):
     first = {r["step"]: (r["status"], r["rows"]) for r in refresh_lakehouse(spark, str(landing), lake).collect()}
     assert first["silver_patients"] == ("ok", 2) and first["silver_encounters"] == ("ok", 2)
     assert first["fact_encounters"] == ("ok", 2) and first["dim_patient"] == ("ok", 3)
-    again = {r["step"]: (r["status"], r["rows"]) for r in refresh_lakehouse(spark, str(landing), lake).collect()}
+    again = {r["step"]: (r["status"], r["rows"]) for r in refresh_lakehouse(
+        spark, str(landing), lake, since=dt.datetime.now(dt.timezone.utc).date()).collect()}
     assert again == first
     assert Lake(spark, lake).read("bronze_patients").count() == 2

@@ -12,6 +12,8 @@ moment and simply run again; scheduling it is left to the caller.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.plans.gold import build_star
@@ -20,8 +22,13 @@ from vitalake.plans.storage import Lake
 from vitalake.streaming.ingest import ingest_available
 
 
-def refresh_lakehouse(spark: SparkSession, landing: str, lake_root: str, build_gold: bool = True) -> DataFrame:
-    """Run ingest, incremental curation and the gold build; one row per step with its outcome."""
+def refresh_lakehouse(spark: SparkSession, landing: str, lake_root: str, build_gold: bool = True,
+                      since: dt.date | None = None) -> DataFrame:
+    """Run ingest, incremental curation and the gold build; one row per step with its outcome.
+
+    With `since`, curation reads only bronze partitions loaded on or after
+    that date; give the date of the last run in which every step was ok.
+    """
     status = ingest_available(spark, landing, lake_root)
     lake = Lake(spark, lake_root)
     out = [(f"bronze_{name}", s, None) for name, s in status.items()]
@@ -30,7 +37,7 @@ def refresh_lakehouse(spark: SparkSession, landing: str, lake_root: str, build_g
             out.append((entity.table, "skipped", None))
             continue
         try:
-            rows = curate_incremental(spark, bronze_history(lake, name), lake_root, entity).count()
+            rows = curate_incremental(spark, bronze_history(lake, name, since), lake_root, entity).count()
             out.append((entity.table, "ok", rows))
         except Exception as exc:  # one failing entity does not stop the others
             out.append((entity.table, f"failed: {type(exc).__name__}: {exc}", None))
