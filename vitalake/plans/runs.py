@@ -26,6 +26,7 @@ from vitalake.plans.silver import ENTITIES, curate_incremental, curate_silver, s
 from vitalake.plans.storage import Lake
 from vitalake.session import ensure_checkpoint_dir
 from vitalake.sources.feeds import CONDITIONS, PATIENTS
+from vitalake.sources.files import read_table
 
 INITIAL_EXTRACT = "{feed}_2024-01.csv"
 
@@ -38,8 +39,18 @@ def fresh_lake(spark: SparkSession) -> str:
 def curate_silver_patients(spark: SparkSession, folder: str, lake_root: str | None = None,
                            at: dt.datetime | None = None) -> DataFrame:
     """First curation run: clean the whole patient history and create silver_patients."""
+    return _curate_patients(spark, inputs.feed(spark, folder, "patients"), lake_root, at)
+
+
+def curate_patient_table(spark: SparkSession, table: str, lake_root: str | None = None,
+                         at: dt.datetime | None = None) -> DataFrame:
+    """The same curation for a patient history that the catalog names, such as a registered bronze table."""
+    return _curate_patients(spark, read_table(spark, table), lake_root, at)
+
+
+def _curate_patients(spark, history, lake_root, at):
     lake_root = lake_root or fresh_lake(spark)
-    status = curate_silver(spark, {"patients": inputs.feed(spark, folder, "patients")}, lake_root, at,
+    status = curate_silver(spark, {"patients": history}, lake_root, at,
                            {"patients": ENTITIES["patients"]}).first()
     if status["status"] == "failed":
         raise RuntimeError(f"silver_patients was not curated: {status['error']}")
