@@ -157,6 +157,10 @@ def test_incremental_job_creates_then_upserts(spark, tiny, tmp_path):
     assert len(list((tmp_path / "a" / "silver_conditions").glob("content-*"))) == 2
     once = curate_incremental(spark, hist, str(tmp_path / "b"), ENTITIES["conditions"])
     assert got.exceptAll(once).count() == 0 and once.exceptAll(got).count() == 0
+    lake = Lake(spark, str(tmp_path / "b"))
+    held = lake.progress("silver_conditions").count()
+    write_silver(lake, "silver_conditions", once.limit(1), ENTITIES["conditions"].keys)
+    assert lake.progress("silver_conditions").count() == held > 0
 
 
 def test_keyless_feed_applies_each_delivery_once(spark, tiny, tmp_path):
