@@ -148,6 +148,36 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert decontamination.contaminated(docs, benchmark.where("item_id > 7")).count() == 0
 
 
+def test_edited_benchmark_items_are_found_at_their_best_place(spark):
+    """Copies with a word inserted or deleted, or a part moved, against a comparison with every run of the item's length."""
+    rnd = random.Random(12)
+
+    def shingles(run):
+        return {tuple(run[i:i + 5]) for i in range(len(run) - 4)}
+
+    def weight(found):
+        return sum(min(sum(map(len, s)), 63) for s in found)
+
+    items = [prose(rnd, n).split() for n in (24, 45, 52, 59, 90)]
+    planted, want = [], {}
+    for key in range(200):
+        number = key % len(items)
+        item = items[number]
+        at = rnd.randrange(1, len(item))
+        copy = (item[:at] + ["added"] + item[at:], item[:at] + item[at + 1:], item[at:] + item[:at])[key // 5 % 3]
+        text = prose(rnd, rnd.randint(1, 30)).split() + copy + prose(rnd, rnd.randint(1, 30)).split()
+        planted.append((key, " ".join(text)))
+        of_item = shingles(item)
+        runs = ((start, shingles(text[max(start, 0):start + len(item)])) for start in range(5 - len(item), len(text)))
+        similarity, before = max((weight(run & of_item) / weight(run | of_item), -start) for start, run in runs)
+        if similarity >= 0.8:
+            want[key, number] = -before, pytest.approx(similarity)
+    got = decontamination.contaminated(spark.createDataFrame(planted, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    assert len(want) > 50
+    assert {(r["doc_id"], r["item_id"]): (r["start"], r["similarity"]) for r in got} == want
+
+
 @pytest.mark.parametrize("bits", [1 << 10, 1 << 20])
 def test_shared_lines(docs, rows, nothing, bits):
     holders = defaultdict(set)

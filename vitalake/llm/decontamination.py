@@ -6,9 +6,10 @@ wherever it starts in a document, holds at least one whole document window,
 even when a ninth of it is missing at either end.  A window's SimHash is the
 bitwise majority of the hashes of its words.  Fingerprints are cut into one
 block more than the bits they may differ in, so two within that radius agree
-on a whole block and meet in an equi-join.  What meets is aligned, and the
-item is compared with the words of the document in its place by weighted
-shingles; only this exact similarity decides.
+on a whole block and meet in an equi-join.  Where they meet, the item is
+compared by weighted shingles with every run of its own length that holds the
+document window, so words inserted, deleted or moved on either side do not
+matter; only this exact similarity decides.
 """
 
 from __future__ import annotations
@@ -80,11 +81,12 @@ def _blocks(windows: DataFrame, radius: int) -> DataFrame:
     return windows.withColumn("block", F.explode(cut))
 
 
-def _shingles(run: Column) -> Column:
-    """Hashes of the distinct runs of five words (all words, if fewer), each with its letters, up to 63, as low bits."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(run) - (SHINGLE_WORDS - 1), F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: let(F.slice(run, i, SHINGLE_WORDS), lambda part: F.xxhash64(part).bitwiseAND(
-        F.lit(-64)).bitwiseOR(F.least(F.char_length(F.array_join(part, "")), F.lit(63)).cast("long")))))
+def _shingles(run: Column, size: Column) -> Column:
+    """Hashes of the runs of so many words, by their first word, each with its letters, up to 63, as low bits."""
+    last = F.size(run) - size + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: let(F.slice(run, i, size), lambda part: F.xxhash64(part).bitwiseAND(
+        F.lit(-64)).bitwiseOR(F.least(F.char_length(F.array_join(part, "")), F.lit(63)).cast("long"))))
 
 
 def _weight(shingles: Column) -> Column:
@@ -97,8 +99,9 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
     ``document`` is a hash of the key and the text, which tells rows with the
     same key apart.  The similarity is the letters in shared five-word
-    shingles over those in all; ASCII case is ignored.  ``start`` is the word
-    where the item lies.  Null and empty texts and items hold nothing and are
+    shingles (all words, if fewer) over those in all, for the most similar run
+    of the item's length; ASCII case is ignored.  ``start`` is the word where
+    this run begins, below 0 if the document begins inside the item.  Null and empty texts and items hold nothing and are
     never found; repeated rows and items give the same result once.
     """
     targets = saved(items.select(F.col(item).alias("item"), words(fold(F.col(item_text))).alias("words")).where(
@@ -110,23 +113,42 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
                                       F.lit(0).alias("start"), F.lit(0.0).alias("similarity"))
     hashed = let(F.col("words"), lambda found: F.transform(found, lambda w: F.xxhash64(w))).alias("hashes")
     index = saved(_blocks(_windows(targets.select("item", F.col("width").alias("own"), hashed), dict.fromkeys(widths, 1)).where(
-        "width = own"), radius).select("item", "block", F.col("at").alias("offset"), F.col("fingerprint").alias("wanted")))
+        "width = own"), radius).select("item", "block", F.col("fingerprint").alias("wanted")))
     if index.count() <= BROADCAST_ENTRIES:
         index = F.broadcast(index)
     windows = _blocks(_windows(source.select("document", words(fold(F.col("text"))).alias("words")).select("document", hashed),
                                {w: w for w in widths}), radius)
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
-    places = saved(windows.join(index, (windows["block"] == index["block"]) & near).select(
-        "document", "item", (F.col("at") - F.col("offset")).alias("start")).distinct())
-    wanted = targets.select("item", _shingles(F.col("words")).alias("wanted"), F.size("words").alias("length"))
+    places = saved(windows.join(index, (windows["block"] == index["block"]) & near).groupBy("document", "item").agg(
+        F.collect_set("at").alias("at")))
+    size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    wanted = targets.select("item", "width", F.size("words").alias("length"), size.alias("size"),
+                            F.array_distinct(_shingles(F.col("words"), size)).alias("wanted")).withColumn("weight", _weight(F.col("wanted")))
     by_document = places.join(wanted, "item").groupBy("document").agg(
-        F.collect_list(F.struct("item", "start", "length", "wanted")).alias("places"))
+        F.collect_list(F.struct("item", "at", "width", "length", "size", "wanted", "weight")).alias("places"))
+
+    def best_run(p: Column, found: Column, first: Column) -> Column:
+        before = p["length"] - p["width"]
+
+        def best(there: Column) -> Column:
+            def run(start: Column, length: Column) -> Column:
+                return F.slice(there, F.greatest(start - first, F.lit(0)) + 1, F.greatest(length - p["size"] + 1 + F.least(start, F.lit(0)), F.lit(0)))
+
+            def similar(start: Column) -> Column:
+                return let(run(start, p["length"]), lambda held: F.struct(
+                    (_weight(F.array_intersect(held, p["wanted"])) / _weight(F.array_union(held, p["wanted"]))).alias("similarity"),
+                    (-start).alias("before")))
+
+            # No run around a match can be similar enough if all of them together hold too little of the item.
+            near = F.filter(p["at"], lambda at: _weight(F.array_intersect(run(at - before, p["length"] + before), p["wanted"])) / p["weight"] >= similarity)
+            return F.array_max(F.transform(F.array_distinct(F.flatten(F.transform(near, lambda at: F.sequence(at - before, at)))), similar))
+
+        around = F.slice(found, first + 1, F.array_max(p["at"]) + p["length"] - first)
+        return let(let(around, lambda words: _shingles(words, p["size"])), best)
 
     def compared(found: Column) -> Column:
-        return F.transform("places", lambda p: let(_shingles(F.slice(
-            found, F.greatest(p["start"], F.lit(0)) + 1, F.greatest(p["length"] + F.least(p["start"], F.lit(0)), F.lit(0)))), lambda there: F.struct(
-                p["item"].alias("item"), p["start"].alias("start"),
-                (_weight(F.array_intersect(there, p["wanted"])) / _weight(F.array_union(there, p["wanted"]))).alias("similarity"))))
+        return F.transform("places", lambda p: let(let(F.greatest(F.array_min(p["at"]) + p["width"] - p["length"], F.lit(0)), lambda first: best_run(p, found, first)), lambda best: F.struct(
+            p["item"].alias("item"), (-best["before"]).alias("start"), best["similarity"].alias("similarity"))))
 
     found = source.join(by_document, "document").select("document", "key", F.inline(let(words(fold(F.col("text"))), compared))).where(
         F.col("similarity") >= similarity)
