@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import (decontamination, language_model, line_dedup, mixing, quality_model, quality_rules, sharding,
-                          similarity_join, token_files, toxicity)
+from vitalake.llm import (decontamination, fill_in_middle, language_model, line_dedup, mixing, quality_model, quality_rules,
+                          sharding, similarity_join, token_counts, token_files, toxicity)
 from vitalake.llm.words import words
 
 SHARDS = 16
 LEAST_SCORE = 0.3
 END_OF_TEXT = 2
+TOKEN_LIMIT = 1024
 
 
 def _fold(parts: int) -> Column:
@@ -66,11 +67,15 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
 
 
+def _tokenizer() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_ids_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read every one back by its key."""
     docs = _table(spark, folder, "documents")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        files = token_files.write_tokens(docs, file.read(), END_OF_TEXT)
+    files = token_files.write_tokens(docs, _tokenizer(), END_OF_TEXT)
     found = token_files.read_tokens(files, docs)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -97,3 +102,19 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
     return similarity_join.similar_groups(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in tokens, and how many of its characters fit the limit."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.struct("doc_id", F.octet_length("text").alias("n_bytes")).alias("document"))
+    counts = token_counts.prefix_counts(docs, _tokenizer(), key="document")
+    n_tokens = token_counts.token_count(F.col("counts"))
+    return counts.select("document.doc_id", F.coalesce("document.n_bytes", F.lit(0)).cast("long").alias("n_bytes"), n_tokens.cast("long").alias("n_tokens"),
+                         (n_tokens > TOKEN_LIMIT).alias("over_limit"), token_counts.longest_prefix(F.col("counts"), TOKEN_LIMIT).alias("fitting_chars"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut to train filling in, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.rearranged(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
