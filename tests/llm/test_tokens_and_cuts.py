@@ -14,7 +14,7 @@ from vitalake.llm import fill_in_middle, token_counts
 from vitalake.llm.pieces import PieceIds
 
 #: Made-up parts that meet in every way: white space of all kinds, endings after apostrophes, special strings, several scripts.
-PARTS = ["the", "ing", " ", "  ", "\n", "\t", "\r\n", "'", "'re", "'r", "'ll", "s", "é", "à", "×", "ж", "中文", "\xa0", " ", "　", "\x1c",
+PARTS = ["the", "ing", " ", "  ", "\n", "\t", "\r\n", "'", "'re", "'r", "'ll", "s", "é", "à", "×", "ж", "中文", "\xa0", "\u2003", "\u3000", "\x1c",
          "½", "5", "12", "!", "--", "_", "<|endoftext|>", "<|", "|>", "😀", "<P>", "<", "P>"]
 
 

@@ -21,7 +21,7 @@ from vitalake.llm.pieces import PLAIN, Pieces, cut, spelt
 from vitalake.llm.words import chunked
 
 #: White space as tokenizers know it.
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Endings after an apostrophe that are one run, though their first two characters alone are two.
 LONG_ENDINGS = ("'re", "'ve", "'ll")
 #: Pairs of neighbours, and beginnings of words with their last token, that a worker remembers at most.
