@@ -48,10 +48,10 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, texts, group_words):
         while form[root]:
             root = form[root]
         want.append((word, form[word], root, n, len(near[word]), counts.get(form[word])))
-    got = spelling.spelling_variants(docs, group_words=group_words).collect()
+    got = spelling.spelling_variants(spelling.letter_runs(docs), group_words=group_words).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert sum(r["root"] != r["word"] for r in got) > 20 and any(r["form"] not in (None, r["root"]) for r in got)
 
 
 def test_no_words(spark):
-    assert spelling.spelling_variants(spark.createDataFrame([(1, None), (2, "few words here")], "doc_id long, text string")).count() == 0
+    assert spelling.spelling_variants(spelling.letter_runs(spark.createDataFrame([(1, None), (2, "few words here")], "doc_id long, text string"))).count() == 0

@@ -10,18 +10,18 @@ of all that differ by one edit, whatever their number.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.words import fold
+from vitalake.llm.words import chunked
 from vitalake.session import saved
 
-#: A run of letters: a-z and those of Latin-1, in either case.
-LETTERS = r"([A-Za-zÀ-ÿ]+)"
 #: Words of a group that are compared in one task; larger groups are dealt into tiles.
 GROUP_WORDS = 50_000
 #: Words of several groups that one task takes.
@@ -40,20 +40,26 @@ class PositionIndex:
                 self.at[place] |= bit
         self.every = (1 << len(words)) - 1
 
-    def near(self, word: str, half: int = 0) -> tuple[int, int, int]:
-        """The words with one letter replaced, one more and one less; without those that share the first `half` letters, if given."""
-        at, same, skipped = self.at, self.every, 0
+    def near(self, word: str, length: int, half: int) -> int:
+        """The words one edit away: those of `length` and one letter more for a word of `length`, else those of `length`.
+
+        With `half`, words that share so many first letters are left out.
+        """
+        at, same, skipped = self.at.get, self.every, 0
         changed = longer = shorter = 0
         for i, letter in enumerate(word):
-            here = at.get((i, letter), 0)
-            changed = changed & here | same & ~here
-            longer = (longer | same) & at.get((i + 1, letter), 0)
-            shorter = shorter & at.get((i - 1, letter), 0) | same
+            here = at((i, letter), 0)
+            if len(word) == length:
+                changed = changed & here | same & ~here
+                longer = (longer | same) & at((i + 1, letter), 0)
+            else:
+                shorter = shorter & at((i - 1, letter), 0) | same
             same &= here
             if i + 1 == half:
                 skipped = same
-        sizes = (self.of_length.get(len(word) + k, 0) & ~skipped for k in (0, 1, -1))
-        return tuple(found & size for found, size in zip((changed, longer | same, shorter), sizes, strict=True))
+        found = changed & self.of_length[length] | (longer | same) & self.of_length[length + 1] if len(word) == length else (
+            shorter & self.of_length[length])
+        return found & ~skipped
 
 
 def _compared(rows: pa.Table) -> pa.Table:
@@ -71,8 +77,7 @@ def _compared(rows: pa.Table) -> pa.Table:
         index = PositionIndex([m[1] for m in listed])
         for _, word, asked, _ in members:
             if asked:
-                changed, longer, shorter = index.near(word, half)
-                near = changed | longer if len(word) == length else shorter
+                near = index.near(word, length, half)
                 if near:
                     n, best = listed[(near & -near).bit_length() - 1][:2]
                     found.append((word, near.bit_count(), -n, best))
@@ -123,21 +128,45 @@ def last_forms(forms: DataFrame) -> DataFrame:
         reached = followed.select("word", "root")
 
 
-def spelling_variants(docs: DataFrame, text: str = "text", least_length: int = 6, least_count: int = 5, ratio: int = 5,
+def _counted(least_length: int):
+    letters = re.compile(f"[a-zÀ-ÿ]{{{least_length},}}")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in chunked(batch["text"].to_pylist()):
+                # Bytes have only A-Z put in lower case.
+                found = [Counter(letters.findall((t or "").encode("utf-8", "replace").lower().decode())) for t in texts]
+                rows = np.repeat(np.arange(at, at + len(texts)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(rows)), pa.array([w for f in found for w in f], pa.string()),
+                                                  pa.array([n for f in found for n in f.values()], pa.int64())], ["key", "word", "n"])
+    return run
+
+
+def letter_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_length: int = 6) -> DataFrame:
+    """``(<key>, word, n)``: the different runs of letters in each text and how often it has them, A-Z in lower case.
+
+    Letters are a-z and those of Latin-1 (with the signs among them); runs
+    shorter than `least_length` are left out.  Null texts have none.  Repeated
+    rows and keys are counted one by one.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+        _counted(least_length), f"key {kind}, word string, n long").withColumnRenamed("key", key)
+
+
+def spelling_variants(runs: DataFrame, least_length: int = 6, least_count: int = 5, ratio: int = 5,
                       group_words: int = GROUP_WORDS) -> DataFrame:
-    """``(word, form, root, n, n_near, form_n)`` for every word of the corpus that is long and frequent enough.
+    """``(word, form, root, n, n_near, form_n)`` for every word that is long and frequent enough.
 
-    Words are runs of Latin letters with A-Z in lower case, at least
-    `least_length` long and found `least_count` times or more.  ``form`` is
-    the most frequent word one letter away, if at least `ratio` times as
-    frequent as the word itself; ``root`` the word that such steps end at.
-    Null texts have no words; other columns are not read.
+    `runs` says with ``word`` and ``n`` how often words are used, in any number
+    of rows; null words are left out.  Words count if they have at least
+    `least_length` letters and `least_count` uses.  ``form`` is the most frequent word one
+    letter away, if at least `ratio` times as frequent as the word itself;
+    ``root`` the word that such steps end at.  Other columns are not read.
     """
     if least_length < 3:
         raise ValueError("words need at least three letters to share a half with others")
-    found = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(LETTERS))).alias("word"))
-    words = saved(found.where(F.char_length("word") >= least_length).select(fold(F.col("word")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count))
+    words = saved(runs.where(F.char_length("word") >= least_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
     near = saved(near_words(words, group_words))
     much = F.col("form_n") >= ratio * F.col("n")
     rows = saved(words.join(near, "word", "left").select(
