@@ -19,14 +19,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root if ':' in root else 'file://' + root}/{name}-{uuid.uuid4().hex}"
 
 
-def write(folder: str, **arrays: np.ndarray) -> dict[str, str]:
-    """One file for each array; names are new for every attempt of a task, so that a repeated one disturbs nothing."""
+def open_new(folder: str, name: str):
+    """The name and the open stream of a file that no other attempt of the same task writes to."""
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
+    file = f"{name}-{uuid.uuid4().hex}"
+    return file, store.open_output_stream(f"{path}/{file}")
+
+
+def write(folder: str, **arrays: np.ndarray) -> dict[str, str]:
+    """One file for each array; returns their names."""
     files = {}
     for name, array in arrays.items():
-        files[name] = f"{name}-{uuid.uuid4().hex}"
-        with store.open_output_stream(f"{path}/{files[name]}") as out:
+        files[name], out = open_new(folder, name)
+        with out:
             out.write(np.ascontiguousarray(array).data)
     return files
 

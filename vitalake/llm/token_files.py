@@ -10,7 +10,7 @@ the multiplier that sends its keys to free slots, or the slot of its only key.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,17 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.shared_files import mapped, new_folder, write
+from vitalake.llm.pieces import PieceIds
+from vitalake.llm.shared_files import mapped, new_folder, open_new, write
 from vitalake.llm.words import chunked
 from vitalake.session import saved
 
 TEXT_PER_SHARD = 64 << 20
 SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("start", "<u8")])
 WORD = (1 << 64) - 1
-#: Byte-level tokenizers never join what this cuts: the text before a lone space from the space and what follows.
-CUT = re.compile(r"(?<=\S)(?= \S)")
-CACHED_PIECES = 1_000_000
-ENCODED_AT_ONCE = 5_000
 
 
 def perfect_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,47 +73,31 @@ class TokenFiles:
     id_type: str
 
 
-class Encoder:
-    """Ids of whole texts as bytes, with those of pieces that recur kept at hand."""
-
-    def __init__(self, tokenizer: str, id_type: str):
-        from tokenizers import Tokenizer
-        self.tokenizer, self.id_type, self.known = Tokenizer.from_str(tokenizer), id_type, {}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [CUT.split(t) if t else [] for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        fresh = list({p for own in pieces for p in own if p not in self.known})
-        for at in range(0, len(fresh), ENCODED_AT_ONCE):
-            part = fresh[at:at + ENCODED_AT_ONCE]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, self.id_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-
-
-def _written(folder: str, tokenizer, end_id: int, id_type: str):
+def _written(folder: str, pieces, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer.value, id_type), np.array([end_id], id_type).tobytes()
-        ids, lengths, hashes, last = [], [], [], None
-        for batch in batches:
-            hashes.append(batch["hash"].to_numpy())
-            last = batch["key"].slice(max(batch.num_rows - 1, 0)) if batch.num_rows else last
-            for _, texts in chunked(batch["text"].to_pylist()):
-                found = [own + end for own in encode(texts)]
-                lengths += [len(own) // np.dtype(id_type).itemsize for own in found]
-                ids.append(b"".join(found))
-        if not lengths:
+        encode = pieces.value
+        end = np.array([end_id], encode.id_type).tobytes()
+        lengths, hashes, last = [], [], None
+        name, out = open_new(folder, "ids")
+        with out:
+            for batch in batches:
+                hashes.append(batch["hash"].to_numpy())
+                last = batch["key"].slice(max(batch.num_rows - 1, 0)) if batch.num_rows else last
+                for _, texts in chunked(batch["text"].to_pylist()):
+                    ids, begins = encode(texts, end)
+                    out.write(ids)
+                    lengths.append(np.diff(begins) // len(end))
+        if last is None:
             return
-        keys, length = np.concatenate(hashes).view(np.uint64), np.array(lengths)
+        keys, length = np.concatenate(hashes).view(np.uint64), np.concatenate(lengths)
         value, slot = perfect_hash(keys)
         table = np.zeros(len(keys), SLOT)
         table["fingerprint"][slot] = keys & np.uint64(0xFFFFFFFF)
         table["length"][slot] = length
         table["start"][slot] = np.cumsum(length) - length
-        files = write(folder, ids=np.frombuffer(b"".join(ids), np.uint8), buckets=value, slots=table)
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), last, pa.array([int(length.sum())]),
-                                          *(pa.array([files[k]]) for k in ("ids", "buckets", "slots"))],
+        files = write(folder, buckets=value, slots=table)
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), last, pa.array([int(length.sum())]), pa.array([name]),
+                                          *(pa.array([files[k]]) for k in ("buckets", "slots"))],
                                          ["shard", "last", "tokens", "ids", "buckets", "slots"])
     return run
 
@@ -125,8 +106,7 @@ def _identity(turn):
     return F.xxhash64("key", F.col("key").isNull(), turn.cast("int")).alias("hash")
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",
-                 vocabulary: int = 1 << 16) -> TokenFiles:
+def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> TokenFiles:
     """Encode all texts (null as empty), each followed by `end_id`, into shards in ascending key order.
 
     `tokenizer` is the content of a byte-level tokenizer's file.  Rows without
@@ -134,13 +114,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_i
     their texts' hashes.
     """
     spark = docs.sparkSession
-    folder, id_type = new_folder(spark, "tokens"), "<u2" if vocabulary <= 1 << 16 else "<u4"
+    folder, model = new_folder(spark, "tokens"), json.loads(tokenizer)
+    largest = max(*model["model"]["vocab"].values(), *(t["id"] for t in model["added_tokens"]), end_id)
+    id_type = "<u2" if largest < 1 << 16 else "<u4"
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("text")))
     ranged = rows.repartitionByRange(max(8, size // TEXT_PER_SHARD), "key").select("key", "text", _identity(turn))
     kind = rows.schema["key"].dataType.simpleString()
-    done = saved(ranged.mapInArrow(_written(folder, spark.sparkContext.broadcast(tokenizer), end_id, id_type),
+    done = saved(ranged.mapInArrow(_written(folder, spark.sparkContext.broadcast(PieceIds(tokenizer, id_type)), end_id),
                                    f"shard int, last {kind}, tokens long, ids string, buckets string, slots string"))
     return TokenFiles(folder, done.orderBy("shard").collect(), id_type)
 
