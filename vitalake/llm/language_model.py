@@ -129,7 +129,12 @@ def _merged(folder: str):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = summed(_unpacked(rows["keys"], rows["size"], np.uint64), _unpacked(rows["counts"], rows["size"], np.uint32).astype(np.int64))
         followers, ways = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        files = write(folder, keys=keys, bigram_counts=counts.astype(np.uint32), followers=followers.astype(np.uint32), ways=ways.astype(np.uint32))
+        first = np.flatnonzero(np.diff(keys >> np.uint64(32), prepend=np.uint64(2**64 - 1)))
+        # Of each first word: its tokens, and its followers seen once, twice and more often.
+        contexts = np.stack([keys[first] >> np.uint64(32), *(np.add.reduceat(n, first).astype(np.uint64) for n in (
+            counts, counts == 1, counts == 2, counts > 2))])
+        files = write(folder, keys=keys, bigram_counts=counts.astype(np.uint32), followers=followers.astype(np.uint32), ways=ways.astype(np.uint32),
+                      contexts=contexts)
         return pd.DataFrame([{"shard": rows["shard"].iloc[0], "size": len(keys), **{f"n{c}": int((counts == c).sum()) for c in (1, 2, 3, 4)}, **files}])
     return run
 
@@ -171,7 +176,7 @@ def kneser_ney(docs: DataFrame, text: str = "text") -> Model:
         return model
     blocks = source.mapInArrow(_bigrams(model), "shard int, keys binary, counts binary, size long")
     merged = saved(blocks.groupBy("shard").applyInPandas(
-        _merged(folder), "shard int, size long, n1 long, n2 long, n3 long, n4 long, keys string, bigram_counts string, followers string, ways string"))
+        _merged(folder), "shard int, size long, n1 long, n2 long, n3 long, n4 long, keys string, bigram_counts string, followers string, ways string, contexts string"))
     model.shards = merged.orderBy("shard").collect()
     n1, n2, n3, n4 = (sum(s[f"n{c}"] for s in model.shards) for c in (1, 2, 3, 4))
     y = n1 / max(n1 + 2 * n2, 1)
@@ -194,24 +199,14 @@ class Scorer:
         self.counts = [mapped(model.folder, s["bigram_counts"], np.uint32) for s in model.shards]
         self.ways = {r["piece"]: mapped(model.folder, r["ways"], np.uint32) for r in model.continuation}
         self.lows = np.array([k[0] for k in self.keys], np.uint64)
-        self.after: dict[int, tuple[float, float]] = {}
+        self.contexts = [mapped(model.folder, s["contexts"], np.uint64).reshape(5, -1) for s in model.shards]
 
     def _contexts(self, k: int, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Total count and discounted mass of each (sorted, distinct) first word in shard k."""
-        keys, counts = self.keys[k], self.counts[k]
-        start = np.searchsorted(keys, context << np.uint64(32))
-        end = np.searchsorted(keys, context + np.uint64(1) << np.uint64(32))
-        total, mass = np.zeros(len(context)), np.zeros(len(context))
-        discount = np.array([0.0, *self.model.discounts])
-        for i, (word, a, b) in enumerate(zip(context.tolist(), start.tolist(), end.tolist(), strict=True)):
-            if b - a > 1000 and word in self.after:
-                total[i], mass[i] = self.after[word]
-            elif b > a:
-                own = counts[a:b]
-                total[i], mass[i] = own.sum(), discount[np.minimum(own, 3)].sum()
-                if b - a > 1000:
-                    self.after[word] = total[i], mass[i]
-        return total, mass
+        words, *sums = self.contexts[k]
+        at = np.minimum(np.searchsorted(words, context), len(words) - 1)
+        total, *ways = (np.where(words[at] == context, s[at], 0) for s in sums)
+        return total, sum(d * w for d, w in zip(self.model.discounts, ways, strict=True))
 
     def single(self, number: np.ndarray) -> np.ndarray:
         """Probability of words by how many different words they follow, interpolated with an equal share for every word and unknown ones."""
