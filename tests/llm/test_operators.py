@@ -81,6 +81,17 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert mixing.mixed(nothing, F.lit(1)).count() == 0
 
 
+def test_mixed_rows_stay_as_they_are(docs):
+    """Columns named like those that the mix works with keep their values."""
+    named = docs.select("doc_id", "text", "source", *(F.lit(n).alias(n) for n in ("time", "size", "target", "times", "row", "amount")))
+    size = F.size(words(F.col("text")))
+    taken = Counter(map(tuple, mixing.repeated(named, size).collect()))
+    want = Counter()
+    for r in mixing.mixed(docs, size).collect():
+        want[r["doc_id"], r["text"], r["source"], "time", "size", "target", "times", "row", "amount"] += r["times"]
+    assert taken == +want
+
+
 def test_excess_is_shared_again(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 10), (None, 1000)], "source string, total long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sources, (1, 2, 3), 3).collect()}

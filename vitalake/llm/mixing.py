@@ -41,6 +41,19 @@ def source_targets(sources: DataFrame, weights: Sequence[int], max_epochs: int)
         F.least("limit", F.col("weight") * share)).alias("target"))
 
 
+def _shares(docs: DataFrame, size: Column, weights: Sequence[int], max_epochs: int, source: str, seed: int) -> DataFrame:
+    """Each input row as ``row``, with its ``amount``, the ``total`` and ``target`` of its source, and its ``times``."""
+    placed, sources = running_totals(docs, source, size, seed)
+    targets = saved(source_targets(sources, weights, max_epochs))
+    named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    rows = placed.withColumn("stratum", named).join(
+        targets.select(named.alias("stratum"), "target"), "stratum")
+    passes = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total"))).otherwise(0)
+    rest = F.col("target") - passes * F.col("total")
+    once_more = (F.col("before") + F.col("amount") / 2 <= rest) & (F.col("before") < rest)
+    return rows.withColumn("times", F.least(passes + once_more.cast("int"), F.lit(max_epochs)).cast("int"))
+
+
 def mixed(docs: DataFrame, size: Column, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3,
           source: str = "source", seed: int = 29) -> DataFrame:
     """The documents with ``size``, ``source_size``, ``target`` (of the source) and ``times``, how often each is taken.
@@ -52,18 +65,12 @@ def mixed(docs: DataFrame, size: Column, weights: Sequence[int] = (1, 2, 3), max
     rows count as documents of their own, and equal inputs give equal mixes.
     Input columns with the names of added ones are replaced.
     """
-    placed, sources = running_totals(docs, source, size, seed)
-    targets = saved(source_targets(sources, weights, max_epochs))
-    named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = placed.withColumn("stratum", named).join(
-        targets.select(named.alias("stratum"), "target"), "stratum")
-    passes = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total"))).otherwise(0)
-    rest = F.col("target") - passes * F.col("total")
-    once_more = (F.col("before") + F.col("amount") / 2 <= rest) & (F.col("before") < rest)
-    times = F.least(passes + once_more.cast("int"), F.lit(max_epochs)).cast("int")
-    return unpacked(rows, size=F.col("amount"), source_size=F.col("total"), target=F.col("target"), times=times)
+    rows = _shares(docs, size, weights, max_epochs, source, seed)
+    return unpacked(rows, size=F.col("amount"), source_size=F.col("total"), target=F.col("target"), times=F.col("times"))
 
 
-def repeated(mix: DataFrame) -> DataFrame:
-    """One row for each time a document is taken."""
-    return mix.where("times > 0").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("time")
+def repeated(docs: DataFrame, size: Column, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3,
+             source: str = "source", seed: int = 29) -> DataFrame:
+    """The rows that the mix takes, unchanged and each as often as it is taken."""
+    rows = _shares(docs, size, weights, max_epochs, source, seed).where("times > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
