@@ -32,8 +32,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's documents as often as its target weight asks for."""
-    mix = mixing.mixed(docs, F.size(words(F.col("text"))))
-    return mixing.repeated(mix).select(*docs.columns)
+    return mixing.repeated(docs, F.size(words(F.col("text"))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
