@@ -87,7 +87,7 @@ def test_mixed_rows_stay_as_they_are(docs):
     size = F.size(words(F.col("text")))
     taken = Counter(map(tuple, mixing.repeated(named, size).collect()))
     want = Counter()
-    for r in mixing.mixed(docs, size).collect():
+    for r in mixing.mixed(named, size).collect():
         want[r["doc_id"], r["text"], r["source"], "time", "size", "target", "times", "row", "amount"] += r["times"]
     assert taken == +want
 
