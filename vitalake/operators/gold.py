@@ -50,14 +50,14 @@ def dim_patient(clean: DataFrame) -> DataFrame:
     return rows.unionByName(_unknown(clean.sparkSession, DIM_PATIENT_SCHEMA, "patient_sk"))
 
 
-def dim_date(encounters: DataFrame, column: str = "START") -> DataFrame:
-    """Every calendar day from the first to the last encounter start, plus the unknown member.
+def dim_date(events: DataFrame, column: str = "START") -> DataFrame:
+    """Every calendar day from the first to the last start of the given rows, plus the unknown member.
 
     The span comes from one global min/max aggregate; the days are generated
     from it, so the table grows with the calendar span, not the row count.
     """
     d = utc_date(column)
-    span = encounters.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).where(F.col("lo").isNotNull())
+    span = events.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).where(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
     dow = ((F.dayofweek("date") + 5) % 7 + 1).cast("int")
     rows = days.select(
@@ -66,7 +66,7 @@ def dim_date(encounters: DataFrame, column: str = "START") -> DataFrame:
         F.dayofmonth("date").cast("int").alias("day_of_month"), dow.alias("day_of_week"),
         (dow >= 6).alias("is_weekend"),
     )
-    return rows.unionByName(_unknown(encounters.sparkSession, DIM_DATE_SCHEMA, "date_key"))
+    return rows.unionByName(_unknown(events.sparkSession, DIM_DATE_SCHEMA, "date_key"))
 
 
 def _patient_keys(dim: DataFrame) -> DataFrame:

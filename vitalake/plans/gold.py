@@ -42,7 +42,7 @@ def build_star(spark: SparkSession, patients: DataFrame, encounters: DataFrame,
     dim = gold.dim_patient(clean_patients(patients))
     _check_surrogates(dim.where(F.col("patient_id").isNotNull()), "patient_sk", "patient_id")
     lake.publish(dim, "dim_patient")
-    lake.publish(gold.dim_date(encounters), "dim_date")
+    lake.publish(gold.dim_date(encounters.select("START").union(medications.select("START"))), "dim_date")
     dim = lake.read("dim_patient")
     lake.publish(gold.fact_encounters(latest_per_key(encounters, ENCOUNTERS.key), dim), "fact_encounters")
     lake.publish(gold.fact_medications(medications, encounters, dim), "fact_medications")

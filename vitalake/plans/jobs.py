@@ -17,11 +17,13 @@ from vitalake.functions import privacy
 from vitalake.operators import clinical, gold, integrity, profiling, violations
 from vitalake.operators.cleaning import audit_counts
 from vitalake.operators.cooccurrence import code_pair_counts
+from vitalake.operators.development import development
+from vitalake.operators.disclosure import safe_groups
 from vitalake.operators.graph import identity_links
 from vitalake.operators.history import DEFAULT_AS_OF, as_of, change_log, scd2_intervals
 from vitalake.operators.versions import latest_per_key, records_with_copies
 from vitalake.plans import inputs
-from vitalake.sources.feeds import PATIENTS
+from vitalake.sources.feeds import CONDITIONS, PATIENTS
 
 
 # -- record versions --------------------------------------------------------
@@ -54,6 +56,11 @@ def patients_as_of(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_A
     return as_of(inputs.feed(spark, folder, "patients"), PATIENTS.key, at)
 
 
+def silver_conditions_as_of(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Time travel over condition re-reports: every condition as silver showed it at `at`, before later reports."""
+    return as_of(inputs.feed(spark, folder, "conditions"), CONDITIONS.key, at)
+
+
 def patient_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Validity intervals of each distinct state of a patient's address, marital status and death date."""
     return scd2_intervals(inputs.feed(spark, folder, "patients"))
@@ -233,6 +240,24 @@ def patient_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- clinical analytics -----------------------------------------------------
 
+def claim_development_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim cost of each service month as known at the end of every later month, and its share of the latest figure."""
+    grown = development(inputs.feed(spark, folder, "encounters"), "Id", "START", "TOTAL_CLAIM_COST")
+    return grown.withColumnsRenamed({"records": "encounters", "total": "total_claim_cost"})
+
+
+def privacy_safe_activity_report(spark: SparkSession, folder: str, k: int = 11) -> DataFrame:
+    """Activity by birth decade, gender and state, in groups of at least `k` patients."""
+    clean = inputs.clean(spark, folder)
+    activity = gold.patient_activity(clean, inputs.latest_encounters(spark, folder), inputs.feed(spark, folder, "medications"))
+    decade = (F.floor(F.year("BIRTHDATE") / 10) * 10).cast("int")
+    rows = clean.select("Id", decade.alias("birth_decade"), F.col("GENDER").alias("gender"), F.col("STATE").alias("state")).join(
+        activity.withColumnsRenamed({"encounter_count": "encounters", "medication_count": "medications"}), "Id")
+    levels = (("birth_decade", "gender", "state"), ("birth_decade", "gender"), ())
+    sums = ("encounters", "encounter_cost", "medications", "medication_cost")
+    return safe_groups(rows, levels, sums, k).withColumnRenamed("persons", "patients")
+
+
 def encounters_by_month_class(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly encounter volume, distinct patients and claim cost per normalized encounter class."""
     return clinical.encounters_by_month_class(inputs.latest_encounters(spark, folder))

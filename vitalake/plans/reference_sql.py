@@ -438,7 +438,57 @@ STREAM_DAILY_ENCOUNTER_COUNTS = (
     "CAST(count(*) FILTER (WHERE coalesce(CAST(day + 1 AS TIMESTAMP) <= wm, FALSE)) AS BIGINT) AS late_rows "
     "FROM r WHERE day IS NOT NULL GROUP BY day")
 
+# Ids that share an identifier, directly or through others; the smallest Id names the cluster.
+PATIENT_IDENTITY_LINKS = (
+    "WITH RECURSIVE h AS (" + " UNION ".join(f"SELECT Id, '{c}:' || {c} AS v FROM {LATEST_PATIENTS} WHERE {c} <> ''"
+                                             for c in ("SSN", "DRIVERS", "PASSPORT"))
+    + "), e AS (SELECT DISTINCT a.Id AS a, b.Id AS b FROM h a JOIN h b USING (v)), "
+    "r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b) "
+    "SELECT a AS Id, min(b) AS cluster_id, CAST(count(*) AS BIGINT) AS cluster_size FROM r GROUP BY a HAVING count(*) > 1")
+
+MERGE_DUPLICATE_PATIENTS = (
+    f"WITH m AS (SELECT coalesce(l.cluster_id, c.Id) AS person_id, c.*, a.* EXCLUDE (Id) FROM {CLEAN} c "
+    f"JOIN ({PATIENT_ACTIVITY_SUMMARY}) a ON a.Id = c.Id LEFT JOIN ({PATIENT_IDENTITY_LINKS}) l ON l.Id = c.Id), "
+    "cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY delivered_at DESC, Id DESC) AS k FROM m) WHERE k = 1), "
+    "t AS (SELECT person_id, list_sort(list(Id)) AS ids, CAST(sum(encounter_count) AS BIGINT) AS ec, sum(encounter_cost) AS es, "
+    "CAST(sum(medication_count) AS BIGINT) AS mc, sum(medication_cost) AS ms FROM m GROUP BY person_id) "
+    "SELECT t.person_id, t.ids, cur.Id AS current_id, cur.BIRTHDATE AS birth_date, cur.DEATHDATE AS death_date, cur.GENDER AS gender, "
+    "cur.MARITAL AS marital, cur.CITY AS city, cur.STATE AS state, ec AS encounter_count, es AS encounter_cost, mc AS medication_count, "
+    "ms AS medication_cost FROM t JOIN cur USING (person_id)")
+
+_KNOWN_BY_MONTH = latest(
+    "(SELECT v.valuation_month, e.* FROM months v JOIN encounters e ON e.delivered_at < CAST(v.valuation_month + INTERVAL 1 MONTH AS TIMESTAMPTZ))",
+    ["valuation_month", *ENCOUNTER_COLS], ["valuation_month", "Id"])
+CLAIM_DEVELOPMENT_TRIANGLE = (
+    "WITH months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(delivered_at)), date_trunc('month', max(delivered_at)), "
+    "INTERVAL 1 MONTH)) AS DATE) AS valuation_month FROM encounters), "
+    f"t AS (SELECT CAST(date_trunc('month', {time_of('START')}) AS DATE) AS service_month, valuation_month, CAST(count(*) AS BIGINT) AS encounters, "
+    f"coalesce(sum(TOTAL_CLAIM_COST), 0.0) AS total_claim_cost FROM {_KNOWN_BY_MONTH} WHERE {time_of('START')} IS NOT NULL GROUP BY ALL) "
+    "SELECT t.*, t.total_claim_cost / nullif(l.total_claim_cost, 0) AS share_of_latest FROM t LEFT JOIN t l "
+    "ON l.service_month = t.service_month AND l.valuation_month = (SELECT max(valuation_month) FROM months)")
+
+_SAFE_SUMS = ("CAST(count(*) AS BIGINT) AS patients, CAST(sum(encounter_count) AS BIGINT) AS encounters, sum(encounter_cost) AS encounter_cost, "
+              "CAST(sum(medication_count) AS BIGINT) AS medications, sum(medication_cost) AS medication_cost")
+PRIVACY_SAFE_ACTIVITY_REPORT = (
+    f"WITH p AS (SELECT CAST(year(BIRTHDATE) // 10 * 10 AS INTEGER) AS birth_decade, GENDER AS gender, STATE AS state, a.* FROM {CLEAN} c "
+    f"JOIN ({PATIENT_ACTIVITY_SUMMARY}) a ON a.Id = c.Id), "
+    "three AS (SELECT *, count(*) OVER (PARTITION BY birth_decade, gender, state) AS n FROM p), "
+    "two AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY birth_decade, gender) AS n FROM three WHERE n < 11) "
+    f"SELECT 3 AS detail, birth_decade, gender, state, {_SAFE_SUMS} FROM three WHERE n >= 11 GROUP BY birth_decade, gender, state "
+    f"UNION ALL SELECT 2, birth_decade, gender, NULL, {_SAFE_SUMS} FROM two WHERE n >= 11 GROUP BY birth_decade, gender "
+    f"UNION ALL SELECT 1, NULL, NULL, NULL, {_SAFE_SUMS} FROM two WHERE n < 11 HAVING count(*) >= 11")
+
+SILVER_CONDITIONS_AS_OF = "SELECT * FROM " + latest("conditions", CONDITION_COLS, ["PATIENT", "CODE", "START"],
+                                                    where="delivered_at <= TIMESTAMPTZ '2024-07-15 00:00:00+00'")
+QUARANTINE_PATIENTS = PATIENT_RULE_VIOLATIONS.replace("SELECT Id, source_file, delivered_at, reasons FROM", "SELECT * FROM", 1)
+
 REFERENCE_SQL: dict[str, str] = {
+    "patient_identity_links": PATIENT_IDENTITY_LINKS,
+    "merge_duplicate_patients": MERGE_DUPLICATE_PATIENTS,
+    "claim_development_triangle": CLAIM_DEVELOPMENT_TRIANGLE,
+    "privacy_safe_activity_report": PRIVACY_SAFE_ACTIVITY_REPORT,
+    "silver_conditions_as_of": SILVER_CONDITIONS_AS_OF,
+    "quarantine_patients": QUARANTINE_PATIENTS,
     "profile_patients": PROFILE_PATIENTS,
     "null_counts": NULL_COUNTS,
     "date_parse_failures": DATE_PARSE_FAILURES,

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalake.operators.cleaning import clean_patients
+from vitalake.operators.gold import patient_activity
+from vitalake.operators.graph import identity_links
+from vitalake.operators.persons import person_members, persons
 from vitalake.operators.versions import latest_per_key
 from vitalake.operators.violations import split_quarantine
 from vitalake.plans import gold as gold_plan
@@ -24,7 +27,7 @@ from vitalake.plans import inputs
 from vitalake.plans.lineage import stamp_load_time, utc
 from vitalake.plans.silver import ENTITIES, curate_incremental, curate_silver, split_initial, upsert_batches, write_silver
 from vitalake.plans.storage import Lake
-from vitalake.session import ensure_checkpoint_dir
+from vitalake.session import ensure_checkpoint_dir, saved
 from vitalake.sources.feeds import CONDITIONS, PATIENTS
 from vitalake.sources.files import read_table
 
@@ -135,6 +138,39 @@ def patient_rule_violations(spark: SparkSession, folder: str, lake_root: str | N
     return lake.read("quarantine_patients").select("Id", "source_file", "delivered_at", "reasons")
 
 
+def quarantine_patients(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """The same screening; returns the quarantined rows whole, as a steward gets them to fix."""
+    lake_root = lake_root or fresh_lake(spark)
+    patient_rule_violations(spark, folder, lake_root)
+    return Lake(spark, lake_root).read("quarantine_patients")
+
+
+def replay_quarantined(spark: SparkSession, lake_root: str, fixed: DataFrame) -> DataFrame:
+    """Screen quarantined rows again after a steward worked on them; returns those still held.
+
+    `fixed` replaces the whole quarantine table: rows that now break no rule
+    join the screened ones, the others stay with their present reasons.
+    """
+    lake = Lake(spark, lake_root)
+    passed, held = split_quarantine(saved(fixed.drop("reasons")))
+    lake.publish(lake.read("screened_patients").unionByName(passed), "screened_patients")
+    lake.publish(held, "quarantine_patients")
+    return lake.read("quarantine_patients")
+
+
+def merge_duplicate_patients(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """The patient master: one row per real person, with the activity of all Ids the person is registered under.
+
+    Also writes ``patient_persons``, which leads from every clean Id to its person.
+    """
+    lake, history = Lake(spark, lake_root or fresh_lake(spark)), inputs.feed(spark, folder, "patients")
+    clean = saved(clean_patients(history))
+    lake.publish(person_members(clean, identity_links(latest_per_key(history, PATIENTS.key))), "patient_persons")
+    activity = patient_activity(clean, inputs.latest_encounters(spark, folder), inputs.feed(spark, folder, "medications"))
+    lake.publish(persons(clean, lake.read("patient_persons"), activity), "persons")
+    return lake.read("persons")
+
+
 def build_gold_star(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Write the gold star schema (two dimensions, two facts); one row count per table."""
     return gold_plan.build_star(spark, inputs.feed(spark, folder, "patients"), inputs.feed(spark, folder, "encounters"),

@@ -70,13 +70,16 @@ class Lake:
                                                    or self._exists(f"{self.path(table)}/_SUCCESS"))
 
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to an append-only table."""
-        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        """Add rows to an append-only table, also after its content was replaced."""
+        current = self._current(table)
+        df.write.mode("append").partitionBy(*partition_by).parquet(f"{current}/rows" if current else self.path(table))
 
-    def publish(self, df: DataFrame, table: str, progress: DataFrame | None = None) -> None:
+    def publish(self, df: DataFrame, table: str, progress: DataFrame | None = None, partition_by: Sequence[str] = ()) -> None:
         """Replace the content of `table` by `df`, and its progress rows by `progress`."""
+        if self._exists(f"{self.path(table)}/_spark_metadata"):
+            raise ValueError(f"{table} is the sink of a file stream, which keeps its own list of files; it cannot be replaced")
         name = f"content-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path(table)}/{name}/rows")
+        df.write.partitionBy(*partition_by).parquet(f"{self.path(table)}/{name}/rows")
         if progress is not None:
             progress.write.parquet(f"{self.path(table)}/{name}/progress")
         self._point_to(table, name)
@@ -91,6 +94,15 @@ class Lake:
         current = self._current(table)
         return self.spark.read.parquet(f"{current}/progress") if current and self._exists(f"{current}/progress") else None
 
+    def superseded(self, table: str) -> list[str]:
+        """Files and folders of a replaced table that its current content no longer needs."""
+        current = self._current(table)
+        if current is None:
+            return []
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        names = [s.getPath().getName() for s in folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)]
+        return [f"{self.path(table)}/{n}" for n in sorted(names) if n != POINTER and n != current.rsplit("/", 1)[-1]]
+
     def register(self, table: str, database: str, partitioned: bool = False) -> str:
         """Name the table's current content in the catalog as ``<database>.<table>``; returns the name.
 
