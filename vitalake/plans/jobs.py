@@ -21,6 +21,7 @@ from vitalake.operators.development import development
 from vitalake.operators.disclosure import safe_groups
 from vitalake.operators.graph import identity_links
 from vitalake.operators.history import DEFAULT_AS_OF, as_of, change_log, scd2_intervals
+from vitalake.operators.linkage import probable_duplicates
 from vitalake.operators.versions import latest_per_key, records_with_copies
 from vitalake.plans import inputs
 from vitalake.sources.feeds import CONDITIONS, PATIENTS
@@ -357,3 +358,8 @@ def patient_identity_links(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of patient records with different Ids that share an SSN, licence or passport, transitively."""
     return identity_links(latest_patient_versions(spark, folder))
 
+
+
+def link_probable_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of clean patients that are probably one person although no identifier matches."""
+    return probable_duplicates(inputs.clean(spark, folder))
