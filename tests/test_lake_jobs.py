@@ -14,8 +14,9 @@ from vitalake.plans import jobs, runs
 from vitalake.plans.erasure import erase_persons
 from vitalake.plans.evolving import ingest_evolving
 from vitalake.plans.loads import merge_new_loads, new_loads
-from vitalake.plans.silver import ENTITIES, curate_incremental
+from vitalake.plans.silver import ENTITIES, curate_incremental, write_silver
 from vitalake.plans.storage import Lake
+from vitalake.plans.withdrawal import withdraw_month
 from vitalake.sources.feeds import ENCOUNTERS
 from vitalake.streaming.upsert import upsert_batch
 
@@ -77,6 +78,19 @@ def test_erasure_covers_every_id_of_a_person(spark, tmp_path):
     assert lake.read("bronze_encounters").count() == 6
 
 
+def test_withdrawn_files_leave_no_trace(spark, tmp_path):
+    lake, faulty = Lake(spark, str(tmp_path)), {"source_file": "encounters_2024-09.csv", "delivered_at": when(9)}
+    visits = encounters(spark, [{"Id": "e1", "PATIENT": "old"}, {"Id": "e1", "PATIENT": "wrong", **faulty}, {"Id": "e2", **faulty},
+                                {"Id": "e3"}, {"Id": None, **faulty}])
+    lake.append(day(visits), "bronze_encounters", ["ingest_date"])
+    entity = ENTITIES["encounters"]
+    write_silver(lake, entity.table, entity.clean(visits).withColumn("loaded_at", F.col("delivered_at")), entity.keys)
+    entities = {"encounters": entity}
+    assert tuple(withdraw_month(spark, str(tmp_path), "2024-09", entities=entities).first()) == ("encounters", 3, 1, 0, 1, 2)
+    assert tuple(withdraw_month(spark, str(tmp_path), "2024-09", entities=entities).first()) == ("encounters", 0, 0, 0, 0, 2)
+    assert {r["Id"]: r["PATIENT"] for r in lake.read(entity.table).collect()} == {"e1": "old", "e3": None}
+
+
 def test_fixed_rows_leave_quarantine(spark, odd, tmp_path):
     held = runs.quarantine_patients(spark, odd, str(tmp_path))
     lake, total = Lake(spark, str(tmp_path)), jobs.inputs.feed(spark, odd, "patients").count()
