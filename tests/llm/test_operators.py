@@ -121,8 +121,9 @@ def test_rules_keep_prose_and_drop_symbols(spark):
     assert {r["doc_id"]: r["kept"] for r in quality_rules.judged(docs).collect()} == {1: True, 2: False, 3: False, 4: True}
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_similar_groups(docs, rows, nothing, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 90, 300), (5, 80, similarity_join.BLOCK_SHINGLES)])
+def test_similar_groups(docs, rows, nothing, width, percent, block_shingles, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", block_shingles)
     sets = []
     for _, text, _ in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", folded(text))

@@ -29,10 +29,12 @@ from vitalake.operators.graph import components
 from vitalake.session import saved
 
 PARTS = 3
-#: Documents on either side of a tile.
+#: Documents on either side of a tile, and their shingles, at most (a longer text is a side of its own).
 BLOCK = 256
-#: Documents of small groups that are compared in one call.
+BLOCK_SHINGLES = 1_000_000
+#: Documents of small groups that are compared in one call, and their shingles, on average.
 PACK = 2_000
+PACK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -182,7 +184,9 @@ def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> t
     sets = members.where("node is not null").groupBy("node").agg(
         F.min(F.struct("key", "text_hash")).alias("one"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("size"))
     by_size = Window.partitionBy("component").orderBy("size", "node")
-    placed = saved(candidates.join(sets, "node").withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)))
+    ahead = F.sum("size").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    share = (F.row_number().over(by_size) - 1) / BLOCK + F.coalesce(ahead, F.lit(0)) / BLOCK_SHINGLES
+    placed = saved(candidates.join(sets, "node").withColumn("block", F.floor(share)))
     blocks = placed.groupBy("component", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     i, j = blocks.alias("i"), blocks.alias("j")
     tiles = i.join(j, (F.col("i.component") == F.col("j.component")) & (F.col("i.block") <= F.col("j.block")) & (
@@ -190,7 +194,8 @@ def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> t
         F.col("i.component").alias("component"), F.col("i.block").alias("tile_i"), F.col("j.block").alias("tile_j"))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("tile_i", "tile_j"))))
     alone = F.max("block").over(Window.partitionBy("component")) == 0
-    packs = max(1, placed.count() // PACK)
+    rows, shingles = placed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    packs = max(1, rows // PACK, shingles // PACK_SHINGLES)
     work = placed.withColumn("alone", alone).join(sides, ["component", "block"]).withColumn("pack", F.when(
         F.col("alone"), F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "tile_i", "tile_j")))
     texts = source.join(work, (source["text_hash"] == F.col("one.text_hash")) & source["key"].eqNullSafe(F.col("one.key")))
