@@ -9,6 +9,7 @@ lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import datetime as dt
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from vitalake.operators import clinical, gold, integrity, profiling, violations
 from vitalake.operators.cleaning import audit_counts
 from vitalake.operators.cooccurrence import code_pair_counts
 from vitalake.operators.development import development
+from vitalake.operators.dependencies import keys_and_dependencies
 from vitalake.operators.disclosure import safe_groups
 from vitalake.operators.graph import identity_links
 from vitalake.operators.history import DEFAULT_AS_OF, as_of, change_log, scd2_intervals
 from vitalake.operators.linkage import probable_duplicates
+from vitalake.operators.research import research_events
 from vitalake.operators.versions import latest_per_key, records_with_copies
 from vitalake.plans import inputs
-from vitalake.sources.feeds import CONDITIONS, PATIENTS
+from vitalake.sources.feeds import CONDITIONS, LINEAGE, PATIENTS
 
 
 # -- record versions --------------------------------------------------------
@@ -363,3 +366,20 @@ def patient_identity_links(spark: SparkSession, folder: str) -> DataFrame:
 def link_probable_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of clean patients that are probably one person although no identifier matches."""
     return probable_duplicates(inputs.clean(spark, folder))
+
+
+def discover_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimal keys of the feeds delivered without an identifier, and the columns that merely follow from others."""
+    found = [keys_and_dependencies(inputs.feed(spark, folder, name).drop(*LINEAGE)).select(F.lit(name).alias("dataset"), "*")
+             for name in ("conditions", "medications")]
+    return found[0].unionByName(found[1])
+
+
+def research_event_history(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Encounters, conditions and medications per pseudonymous patient, with day numbers instead of dates.
+
+    Releases made with the same `secret` can be linked.  Without one, a random
+    secret is used once and forgotten.
+    """
+    return research_events(inputs.clean(spark, folder), inputs.latest_encounters(spark, folder), inputs.latest_conditions(spark, folder),
+                           inputs.med_records(spark, folder), secret or token_hex(32))

@@ -360,6 +360,22 @@ ENCOUNTER_CLASS_VARIANTS = (
     f"SELECT ENCOUNTERCLASS AS raw_class, {_class('ENCOUNTERCLASS')} AS encounter_class, CAST(count(*) AS BIGINT) AS rows "
     f"FROM encounters GROUP BY ENCOUNTERCLASS")
 
+_DAY = {"encounter": lambda c: f"CAST({time_of(c)} AS DATE)", "condition": date_of, "medication": lambda c: f"CAST({time_of(c)} AS DATE)"}
+
+
+def _research(kind: str, source: str, visit: str, reason: str, cost: str) -> str:
+    return (f"SELECT PATIENT, {visit} AS visit, '{kind}' AS kind, {_DAY[kind]('START')} AS r, {_DAY[kind]('STOP')} AS stop, CODE AS code, "
+            f"CAST({reason} AS BIGINT) AS reason_code, CAST({cost} AS DOUBLE) AS cost FROM {source} WHERE {_DAY[kind]('START')} IS NOT NULL")
+
+
+# With the delivered identifiers, where the job gives their pseudonyms.
+IDENTIFIED_EVENT_HISTORY = (
+    f"WITH e AS ({_research('encounter', LATEST_ENCOUNTERS, 'Id', 'REASONCODE', 'TOTAL_CLAIM_COST')} UNION ALL "
+    f"{_research('condition', LATEST_CONDITIONS, 'ENCOUNTER', 'NULL', 'NULL')} UNION ALL "
+    f"{_research('medication', MED_RECORDS, 'ENCOUNTER', 'REASONCODE', 'TOTALCOST')}) "
+    "SELECT PATIENT AS subject, visit, kind, r - min(r) OVER (PARTITION BY PATIENT) AS day, stop - r AS duration, code, reason_code, cost, "
+    f"CASE WHEN BIRTHDATE <= r THEN least({_AGE}, 90) END AS age, GENDER AS gender FROM e JOIN {CLEAN} p ON PATIENT = p.Id")
+
 _TRACKED = ["ADDRESS", "CITY", "STATE", "COUNTY", "ZIP", "MARITAL", "DEATHDATE"]
 _VERSIONS = latest("patients", PATIENT_COLS, ["Id", "delivered_at"], order=None)
 PATIENT_SCD2_HISTORY = (

@@ -22,8 +22,8 @@ from vitalake.operators.graph import identity_links
 from vitalake.operators.persons import person_members, persons
 from vitalake.operators.versions import latest_per_key
 from vitalake.operators.violations import split_quarantine
+from vitalake.plans import feed_profiles, inputs
 from vitalake.plans import gold as gold_plan
-from vitalake.plans import inputs
 from vitalake.plans.lineage import stamp_load_time, utc
 from vitalake.plans.silver import ENTITIES, curate_incremental, curate_silver, split_initial, upsert_batches, write_silver
 from vitalake.plans.storage import Lake
@@ -191,3 +191,10 @@ def refresh_fact_encounters(spark: SparkSession, folder: str, lake_root: str | N
     return gold_plan.refresh_fact(spark, p, e, lake_root).select(
         "encounter_id", "patient_sk", "date_key", "encounter_class", "organization", "payer", "code",
         "base_cost", "total_claim_cost", "payer_coverage", "duration_minutes")
+
+
+def update_feed_profile(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Add the loads that the stored feed profiles lack; returns the profile of every column as of each load date."""
+    lake = Lake(spark, lake_root or fresh_lake(spark))
+    feed_profiles.add_loads(lake, inputs.all_feeds(spark, folder))
+    return feed_profiles.profiles_to_date(lake.read(feed_profiles.TABLE))
