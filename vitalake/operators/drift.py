@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.plans.lineage import utc_date_of
+from vitalake.functions.parsing import date_of_instant
 from vitalake.session import saved
 from vitalake.sources.feeds import DELIVERED_AT, FEEDS, LINEAGE, Feed
 
@@ -69,6 +69,6 @@ def feed_drift(tables: Mapping[str, DataFrame], feeds: Mapping[str, Feed] = FEED
     for name, rows in tables.items():
         feed = feeds[name]
         skipped = {*REFERENCES, *feed.identifiers, *feed.date_columns, *feed.time_columns, *LINEAGE}
-        dated = rows.withColumn("load_date", utc_date_of(F.col(DELIVERED_AT))).where(F.col("load_date").isNotNull())
+        dated = rows.withColumn("load_date", date_of_instant(F.col(DELIVERED_AT))).where(F.col("load_date").isNotNull())
         parts.append(load_drift(dated, [c for c in rows.columns if c not in skipped]).select(F.lit(name).alias("dataset"), "*"))
     return reduce(DataFrame.unionByName, parts)
