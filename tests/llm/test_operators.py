@@ -124,6 +124,7 @@ def test_rules_keep_prose_and_drop_symbols(spark):
 @pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 90, 300), (5, 80, similarity_join.BLOCK_SHINGLES)])
 def test_similar_groups(docs, rows, nothing, width, percent, block_shingles, monkeypatch):
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(similarity_join, "SKETCH_BLOCK", 3 if block_shingles == 300 else similarity_join.SKETCH_BLOCK)
     sets = []
     for _, text, _ in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", folded(text))
@@ -272,3 +273,16 @@ def test_toxic_and_poor_texts_score_higher(spark, docs, nothing):
     scored = quality_model.quality_scores(loud, labels, label="label").collect()
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 5 == 0) for r in scored)
     assert quality_model.quality_scores(docs, labels.limit(0), label="label").count() == docs.count()
+
+
+def test_sketches_reject_no_similar_pair():
+    """Sets that differ in as many elements as the limit lets them, beside unlike ones, which are mostly told apart."""
+    draw = np.random.default_rng(5)
+    for size in (1, 5, 40, 700, 5_000, 40_000):
+        one = np.unique(draw.integers(0, 2 ** 63, size, np.uint64))
+        gone = len(one) // 5  # what is left has exactly four fifths of the union, if five divides the size
+        sets = [one, one[gone:], np.unique(draw.integers(0, 2 ** 63, size, np.uint64)), one]
+        first = similarity_join.near_by_sketch([similarity_join.sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+        assert first[3] == 0
+        assert 100 * len(sets[1]) < 80 * len(one) or first[1] == 0
+        assert first[2] == 2 or size > similarity_join.MOST_CELLS or size == 1

@@ -8,10 +8,14 @@ two similar sets differ once at most.  That partition is cut into three
 parts, and every pair of parts gives a signature of the elements in it: one
 pair is the same in both sets.  Similar sets thus always share a signature.
 
-Sets that share signatures form candidate groups.  In each the sets are
-sorted by size and compared exactly in tiles of bounded size, of which only
-a spanning forest of the links leaves the task.  Equal sets are compared
-once, however many documents have them.
+Sets that share a signature are first compared by sketches: the parity of
+the number of elements in each of about as many cells as the set has
+elements.  Two sketches never differ in more cells than their sets differ in
+elements, so this rejects no similar pair, and a sketch takes a fiftieth of
+its text.  The pairs that remain form candidate groups.  In each the sets
+are sorted by size and compared exactly in tiles of bounded size, of which
+only a spanning forest of the links leaves the task.  Equal sets are
+compared once, however many documents have them.
 """
 
 from __future__ import annotations
@@ -29,6 +33,12 @@ from vitalake.operators.graph import components
 from vitalake.session import saved
 
 PARTS = 3
+#: Cells of the smallest and the largest sketch; sets far beyond the largest are compared by their texts alone.
+LEAST_CELLS, MOST_CELLS = 64, 1 << 15
+#: Sketches on either side of a comparison, those compared in one call, and 64-bit words that numpy holds at once.
+SKETCH_BLOCK = 2_048
+SKETCH_PACK = 20_000
+SKETCH_WORDS = 1 << 21
 #: Documents on either side of a tile, and their shingles, at most (a longer text is a side of its own).
 BLOCK = 256
 BLOCK_SHINGLES = 1_000_000
@@ -55,6 +65,34 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))[None]).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether the number of elements in each cell is odd, one bit a cell."""
+    cells = min(max(1 << len(shingles).bit_length(), LEAST_CELLS), MOST_CELLS)
+    held = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def near_by_sketch(sketches: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first of those that it may be linked with, directly or through others."""
+    width = min(map(len, sketches))
+    cells = np.zeros((len(sketches), width // 8), np.uint64)
+    for at, s in enumerate(sketches):  # halves laid over each other make the next smaller sketch
+        cells[at] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8))
+    n = len(cells)
+    near = np.zeros((n, n), bool)
+    step = max(1, SKETCH_WORDS // cells.size)
+    for a in range(0, n, step):
+        differ = np.bitwise_count(cells[a:a + step, None] ^ cells[None]).sum(axis=2, dtype=np.int64)
+        near[a:a + step] = (100 + percent) * differ <= (100 - percent) * (size[a:a + step, None] + size[None])
+    first = np.arange(n)
+    while True:
+        found = np.where(near, first[None], n).min(axis=1)
+        found = found[found]
+        if (found == first).all():
+            return first
+        first = found
+
+
 def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
     """``(first, last)`` sizes of the one or two bands in which a set of this size looks for partners."""
     low, high, found = 1, 1, []
@@ -103,7 +141,8 @@ def _members(width: int):
                 yield pa.RecordBatch.from_arrays([
                     batch["key"].slice(at, len(texts)), batch["text_hash"].slice(at, len(texts)),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64())], ["key", "text_hash", "node", "n_shingles"])
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())],
+                    ["key", "text_hash", "node", "n_shingles", "sketch"])
     return run
 
 
@@ -122,6 +161,39 @@ def _signed(width: int, percent: int):
     return run
 
 
+def _sketches_compared(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, tile in rows.groupby(["signed", "tile_i", "tile_j"]):
+            node = tile["node"].to_numpy()
+            first = near_by_sketch(tile["sketch"].tolist(), tile["size"].to_numpy(), percent)
+            out.append(np.stack([node, node[first]], axis=1)[first != np.arange(len(node))])
+        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["node", "first"])
+    return run
+
+
+def _candidates(signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)``: groups of sets that share signatures and have similar sketches.
+
+    The same sets often share many signatures; they are compared once.  A
+    signature of very many sets is dealt to blocks, each pair of them a task.
+    """
+    same = Window.partitionBy("signature")
+    met = signed.select("node", F.min("node").over(same).alias("least"), F.max("node").over(same).alias("most"),
+                        F.bit_xor("node").over(same).alias("all"), F.count("node").over(same).alias("n")).where("least < most")
+    groups = saved(met.select(F.xxhash64("least", "most", "all", "n").alias("signed"), "n", "node").distinct())
+    packs = max(1, groups.count() // SKETCH_PACK)
+    blocks = F.ceil(F.col("n") / SKETCH_BLOCK)
+    dealt = groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
+        "signed", "node", F.least("block", "other").alias("tile_i"), F.greatest("block", "other").alias("tile_j"),
+        F.when(F.col("n") <= SKETCH_BLOCK, F.pmod("signed", F.lit(packs))).otherwise(
+            F.xxhash64("signed", F.least("block", "other"), F.greatest("block", "other"))).alias("pack"))
+    near = dealt.join(sets.select("node", "size", "sketch"), "node").groupBy("pack").applyInPandas(
+        _sketches_compared(percent), "node long, first long")
+    return components(near.distinct(), "node", "first")
+
+
 def shared_elements(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many elements each left set has in common with each right one."""
     values, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
@@ -177,16 +249,15 @@ def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> t
     """Rows with the node of their shingle set, and for each linked node its component and links to other sets."""
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     kind = source.schema["key"].dataType.simpleString()
-    members = saved(source.mapInArrow(_members(width), f"key {kind}, text_hash long, node long, n_shingles long"))
+    members = saved(source.mapInArrow(_members(width), f"key {kind}, text_hash long, node long, n_shingles long, sketch binary"))
     signed = source.select("text").mapInArrow(_signed(width, percent), "signature long, node long")
-    first = F.first_value("node").over(Window.partitionBy("signature").orderBy("node"))
-    candidates = components(signed.select("node", first.alias("first")).where("node <> first").distinct(), "node", "first")
     sets = members.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("key", "text_hash")).alias("one"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("size"))
+        F.min(F.struct("key", "text_hash")).alias("one"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    candidates = _candidates(signed, sets, percent)
     by_size = Window.partitionBy("component").orderBy("size", "node")
     ahead = F.sum("size").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     share = (F.row_number().over(by_size) - 1) / BLOCK + F.coalesce(ahead, F.lit(0)) / BLOCK_SHINGLES
-    placed = saved(candidates.join(sets, "node").withColumn("block", F.floor(share)))
+    placed = saved(candidates.join(sets.drop("sketch"), "node").withColumn("block", F.floor(share)))
     blocks = placed.groupBy("component", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     i, j = blocks.alias("i"), blocks.alias("j")
     tiles = i.join(j, (F.col("i.component") == F.col("j.component")) & (F.col("i.block") <= F.col("j.block")) & (
@@ -196,8 +267,9 @@ def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> t
     alone = F.max("block").over(Window.partitionBy("component")) == 0
     rows, shingles = placed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     packs = max(1, rows // PACK, shingles // PACK_SHINGLES)
-    work = placed.withColumn("alone", alone).join(sides, ["component", "block"]).withColumn("pack", F.when(
-        F.col("alone"), F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "tile_i", "tile_j")))
+    # As a table of known size it is sent to the texts if it is small, so that they are not shuffled.
+    work = saved(placed.withColumn("alone", alone).join(sides, ["component", "block"]).withColumn("pack", F.when(
+        F.col("alone"), F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "tile_i", "tile_j"))))
     texts = source.join(work, (source["text_hash"] == F.col("one.text_hash")) & source["key"].eqNullSafe(F.col("one.key")))
     found = saved(texts.select("pack", "component", "tile_i", "tile_j", "block", "node", "copies", "text").groupBy("pack").applyInPandas(
         _compared(width, percent), "node long, root long, links long"))
@@ -229,13 +301,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The rows without those that similar rows with a smaller key stand for; rows without words all stay."""
     members, linked = _groups(docs, key, text, width, percent)
-    grouped = members.join(linked.select("node", "component"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    kept = grouped.where("node is not null").groupBy("component").agg(
-        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")).alias("kept")).select(
-        F.col("kept.key").alias("__key"), F.col("kept.text_hash").alias("__hash"), F.lit(True).alias("__kept"))
-    wordless = grouped.where("node is null").select(F.col("key").alias("__key"), F.col("text_hash").alias("__hash"), F.lit(False).alias("__kept"))
+    equal = members.groupBy("node", "key", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    grouped = equal.join(linked.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    one = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash", "rows")).alias("one")
+    kept = grouped.where("node is not null").groupBy("component").agg(one).select("one.key", "one.text_hash", (F.col("one.rows") > 1).alias("repeated"))
+    wordless = grouped.where("node is null").select("key", "text_hash", F.lit(False).alias("repeated"))
+    chosen = saved(kept.unionByName(wordless).select(F.col("key").alias("__key"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated")))
     hashed = docs.withColumn("__text_hash", F.xxhash64(text))
-    rows = hashed.join(kept.unionByName(wordless.distinct()), (F.col("__text_hash") == F.col("__hash")) & F.col(key).eqNullSafe(F.col("__key")))
-    turn = F.row_number().over(Window.partitionBy("__text_hash", key).orderBy("__kept"))
-    return rows.withColumn("__turn", turn).where("__turn = 1 or not __kept").select(*docs.columns)
+
+    def rows(of: DataFrame) -> DataFrame:
+        return hashed.join(of, (F.col("__text_hash") == F.col("__hash")) & F.col(key).eqNullSafe(F.col("__key")))
+
+    turn = F.row_number().over(Window.partitionBy("__text_hash", key).orderBy("__hash"))
+    first = rows(chosen.where("__repeated")).withColumn("__turn", turn).where("__turn = 1")
+    return rows(chosen.where("not __repeated")).select(*docs.columns).unionByName(first.select(*docs.columns))
