@@ -7,11 +7,13 @@ import hmac
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
 from tests.rows import encounters, when
+from vitalake.operators import dependencies
 from vitalake.operators.dependencies import keys_and_dependencies
 from vitalake.operators.drift import load_drift
 from vitalake.plans import feed_profiles, inputs, jobs, runs
@@ -95,6 +97,28 @@ def test_keys_equal_brute_force(spark, seed):
     assert len(got) == len(set(map(str, got)))
 
 
+def test_one_shuffle_serves_all_sets_with_a_common_column(spark):
+    # of 30,001 records only the last agrees with another one in the columns a, b and c
+    hashes = spark.range(30_000).selectExpr("id div 2 a", "id % 2 b", "id % 2 c", "id d").union(spark.sql("SELECT 5L, 1L, 1L, -1L"))
+    some = np.array(hashes.limit(1000).collect(), dtype=np.uint64).T.copy()
+    found, served = dependencies._among_all(hashes, 30_001, some, {0b0011, 0b0101, 0b0111})
+    assert (found, served) == ({0b0111}, {0b0011, 0b0101, 0b0111})
+
+
+def test_a_single_repeat_among_many_records_refutes_a_key(spark):
+    rows = spark.range(30_000).selectExpr("id div 2 a", "id % 2 b", "id % 3 c").union(spark.sql("SELECT 5L, 1L, 7L"))
+    assert {(r["kind"], tuple(r["columns"]), r["determines"]) for r in keys_and_dependencies(rows).collect()} == brute_force(
+        set(map(tuple, rows.collect())), rows.columns)
+
+
+def test_agreements_of_neighbours_refute_what_a_group_refutes():
+    values = np.array([[1, 1, 1, 2], [5, 5, 6, 7], [3, 4, 4, 4]], dtype=np.uint64)
+    assert dependencies._agreements(values, [0b001]) <= {0b001, 0b011, 0b101}
+    assert any(not a & 0b010 for a in dependencies._agreements(values, [0b001]))
+    assert dependencies._agreements(values, [0b011]) == {0b011}
+    assert dependencies._agreements(values, [0b111]) == set()
+
+
 def test_keys_of_condition_feed(spark, odd):
     rows = inputs.feed(spark, odd, "conditions").drop(*LINEAGE)
     got = jobs.discover_feed_keys(spark, odd).where("dataset = 'conditions'").collect()
