@@ -11,6 +11,7 @@ from vitalake.operators.cleaning import clean_patients
 from vitalake.plans import jobs, runs
 from vitalake.plans.gold import refresh_fact
 from vitalake.plans.storage import Lake
+from vitalake.sources.feeds import MEDICATIONS, load_feed
 
 
 def test_refresh_equals_full_build(spark, sf001, tmp_path):
@@ -80,3 +81,22 @@ def test_medication_fact_values(spark):
     got = fact_medications(meds, encounters(spark, [{"Id": "e1"}]), dim).collect()
     assert sorted((r["encounter_id"], r["encounter_known"], r["patient_sk"], r["date_key"], r["total_cost"]) for r in got) == [
         ("e1", True, -1, 20240203, 3.0), ("e9", False, -1, 20240203, 3.0)]
+
+
+def test_star_shuffles_only_what_the_medication_fact_shows(spark, sf001):
+    feeds = {name: load_feed(spark, sf001, name) for name in ("patients", "encounters", "medications")}
+    fact = fact_medications(feeds["medications"], feeds["encounters"], dim_patient(clean_patients(feeds["patients"])))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [encounter_id" in line]
+    assert grouped and not any("DESCRIPTION#" in line or "PATIENT#" in line for line in grouped)
+
+
+def test_medication_records_that_differ_outside_the_fact_stay_apart(spark):
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MEDICATIONS.schema.fields)
+    one = ("2020-01-01T00:00:00Z", None, "p", "payer", "e", 1, "a", 1.0, 0.0, 1, 1.0, None, "x")
+    rows = [one, one, (*one[:6], "b", *one[7:]), (*one[:1], "payer", "p", None, *one[4:])]
+    meds = spark.createDataFrame(rows, columns)
+    none = spark.createDataFrame([], "patient_id string, patient_sk long")
+    fact = fact_medications(meds, spark.createDataFrame([("e",)], "Id string"), none).collect()
+    assert len(fact) == 3
+    assert {(r["encounter_id"], r["encounter_known"], r["patient_sk"], r["date_key"]) for r in fact} == {("e", True, -1, 20200101)}

@@ -9,7 +9,7 @@ a late-arriving patient gets the same key it will always have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,25 +69,28 @@ def dim_date(events: DataFrame, column: str = "START") -> DataFrame:
     return rows.unionByName(_unknown(events.sparkSession, DIM_DATE_SCHEMA, "date_key"))
 
 
-def _patient_keys(dim: DataFrame) -> DataFrame:
-    return dim.where(F.col("patient_id").isNotNull()).select("patient_id", "patient_sk")
+def _with_patient_key(rows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Rows whose ``patient_sk`` is the hash of any patient Id; patients without a dimension row become the unknown member.
+
+    Facts are joined by this short key, not by the Id's text.
+    """
+    known = dim.where(F.col("patient_id").isNotNull()).select(F.col("patient_sk").alias("__known_sk"))
+    joined = rows.join(known, rows["patient_sk"] == F.col("__known_sk"), "left")
+    return joined.withColumn("patient_sk", F.coalesce("__known_sk", F.lit(UNKNOWN_KEY).cast("bigint"))).drop("__known_sk")
 
 
 def fact_encounters(latest_encounters: DataFrame, dim: DataFrame) -> DataFrame:
     """Encounter-grain fact keyed to the patient and date dimensions; orphans go to the unknown member."""
-    e = latest_encounters
-    joined = e.join(_patient_keys(dim), e["PATIENT"] == F.col("patient_id"), "left")
     start, stop = parse_utc_time("START"), parse_utc_time("STOP")
     minutes = ((F.unix_seconds(stop) - F.unix_seconds(start)) / F.lit(60)).cast("bigint")
-    return joined.select(
-        F.col("Id").alias("encounter_id"),
-        F.coalesce("patient_sk", F.lit(UNKNOWN_KEY).cast("bigint")).alias("patient_sk"),
+    return _with_patient_key(latest_encounters.select(
+        F.col("Id").alias("encounter_id"), text_surrogate_key("PATIENT").alias("patient_sk"),
         date_key(utc_date("START")).alias("date_key"),
         lower_trim("ENCOUNTERCLASS").alias("encounter_class"),
         F.col("ORGANIZATION").alias("organization"), F.col("PAYER").alias("payer"), F.col("CODE").alias("code"),
         F.col("BASE_ENCOUNTER_COST").alias("base_cost"), F.col("TOTAL_CLAIM_COST").alias("total_claim_cost"),
         F.col("PAYER_COVERAGE").alias("payer_coverage"), minutes.alias("duration_minutes"),
-    )
+    ), dim)
 
 
 def medication_records(medications: DataFrame) -> DataFrame:
@@ -96,19 +99,29 @@ def medication_records(medications: DataFrame) -> DataFrame:
     return distinct_records(medications, cols)
 
 
+def _record_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of the columns in this order, in which it matters where nulls are."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def fact_medications(medications: DataFrame, encounters: DataFrame, dim: DataFrame) -> DataFrame:
-    """Dispensing-record fact keyed to patient and date, flagging records of unknown encounters."""
-    m = medication_records(medications)
-    known = encounters.where(F.col("Id").isNotNull()).select(F.col("Id").alias("__enc")).distinct()
-    m = m.join(known.withColumn("__known", F.lit(True)), m["ENCOUNTER"] == F.col("__enc"), "left")
-    m = m.join(_patient_keys(dim), m["PATIENT"] == F.col("patient_id"), "left")
-    return m.select(
-        F.col("ENCOUNTER").alias("encounter_id"), F.coalesce("__known", F.lit(False)).alias("encounter_known"),
-        F.coalesce("patient_sk", F.lit(UNKNOWN_KEY).cast("bigint")).alias("patient_sk"),
-        date_key(utc_date("START")).alias("date_key"), F.col("CODE").alias("code"),
-        F.col("DISPENSES").alias("dispenses"), F.col("BASE_COST").alias("base_cost"),
+    """Dispensing-record fact keyed to patient and date, flagging records of unknown encounters.
+
+    Only the fact's own columns are shuffled: two 64-bit hashes of the whole
+    record stand for the other columns where repeated records are collapsed.
+    """
+    record = [c for c in medications.columns if c not in ("source_file", "delivered_at")]
+    m = medications.select(
+        F.col("ENCOUNTER").alias("encounter_id"), text_surrogate_key("PATIENT").alias("patient_sk"),
+        date_key(utc_date("START")).alias("date_key"),
+        F.col("CODE").alias("code"), F.col("DISPENSES").alias("dispenses"), F.col("BASE_COST").alias("base_cost"),
         F.col("TOTALCOST").alias("total_cost"), F.col("PAYER_COVERAGE").alias("payer_coverage"),
-    )
+        _record_hash(record).alias("__a"), _record_hash(record[::-1]).alias("__b")).distinct().drop("__a", "__b")
+    known = encounters.where(F.col("Id").isNotNull()).select(F.col("Id").alias("__enc")).distinct()
+    m = m.join(known.withColumn("__known", F.lit(True)), m["encounter_id"] == F.col("__enc"), "left")
+    return _with_patient_key(m.select(
+        "encounter_id", F.coalesce("__known", F.lit(False)).alias("encounter_known"), "patient_sk", "date_key", "code",
+        "dispenses", "base_cost", "total_cost", "payer_coverage"), dim)
 
 
 def encounter_report(latest_encounters: DataFrame, clean: DataFrame) -> DataFrame:
