@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 from vitalake.plans.bronze import ingest_bronze
 from vitalake.plans.storage import Lake
@@ -31,6 +32,12 @@ def test_csv_text_round_trips_exactly(spark, tmp_path):
     assert r["source_file"] == "patients_2024-01.csv"
 
 
+def test_compressed_file_keeps_its_delivery_name(spark, tmp_path):
+    with gzip.open(tmp_path / "patients_2024-01.csv.gz", "wt", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + _line({"Id": "p1"}) + "\n")
+    assert [(r["Id"], r["source_file"]) for r in read_csv(spark, str(tmp_path), PATIENTS.schema).collect()] == [("p1", "patients_2024-01.csv")]
+
+
 def test_missing_feed_fails_alone(spark, tmp_path):
     for name, feed in FEEDS.items():
         if name == "conditions":
