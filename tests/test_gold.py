@@ -71,6 +71,22 @@ def test_refresh_merges_late_files_and_patients(spark, tmp_path):
     assert len(refresh(2, 2)) == 2 and set(lake.glob("*/content-*")) == written
 
 
+def test_refresh_rekeys_facts_in_place(spark, tmp_path):
+    born = {"Id": ID_A, "BIRTHDATE": "1980-01-01", "source_file": "p1.csv", "delivered_at": when(2)}
+    people = [born, {**born, "DEATHDATE": "1970-01-01", "source_file": "p2.csv", "delivered_at": when(9)}]
+    visits = [{"Id": "e1", "PATIENT": ID_A, "PAYER": "new", "source_file": "e2.csv", "delivered_at": when(5)},
+              {"Id": "e1", "PATIENT": ID_A, "PAYER": "old", "source_file": "e1.csv", "delivered_at": when(2)}]
+
+    def refresh(n_people, n_visits):
+        found = refresh_fact(spark, patients(spark, people[:n_people]), encounters(spark, visits[:n_visits]), str(tmp_path))
+        return [(r["patient_sk"] == -1, r["payer"]) for r in found.collect()]
+
+    assert refresh(1, 1) == [(False, "new")]
+    assert refresh(1, 2) == [(False, "new")]  # the older version arrives last
+    assert refresh(2, 2) == [(True, "new")]  # the patient no longer survives cleaning
+    assert [p.name for p in tmp_path.iterdir()] == ["fact_encounters"]
+
+
 def test_medication_fact_values(spark):
     from vitalake.sources.files import with_lineage_schema
     from vitalake.sources.feeds import MEDICATIONS

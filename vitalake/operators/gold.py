@@ -69,7 +69,7 @@ def dim_date(events: DataFrame, column: str = "START") -> DataFrame:
     return rows.unionByName(_unknown(events.sparkSession, DIM_DATE_SCHEMA, "date_key"))
 
 
-def _with_patient_key(rows: DataFrame, dim: DataFrame) -> DataFrame:
+def with_patient_key(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Rows whose ``patient_sk`` is the hash of any patient Id; patients without a dimension row become the unknown member.
 
     Facts are joined by this short key, not by the Id's text.
@@ -79,18 +79,23 @@ def _with_patient_key(rows: DataFrame, dim: DataFrame) -> DataFrame:
     return joined.withColumn("patient_sk", F.coalesce("__known_sk", F.lit(UNKNOWN_KEY).cast("bigint"))).drop("__known_sk")
 
 
-def fact_encounters(latest_encounters: DataFrame, dim: DataFrame) -> DataFrame:
-    """Encounter-grain fact keyed to the patient and date dimensions; orphans go to the unknown member."""
+def encounter_rows(latest_encounters: DataFrame) -> DataFrame:
+    """Encounter-grain rows whose ``patient_sk`` is the hash of the patient's Id, known or not."""
     start, stop = parse_utc_time("START"), parse_utc_time("STOP")
     minutes = ((F.unix_seconds(stop) - F.unix_seconds(start)) / F.lit(60)).cast("bigint")
-    return _with_patient_key(latest_encounters.select(
+    return latest_encounters.select(
         F.col("Id").alias("encounter_id"), text_surrogate_key("PATIENT").alias("patient_sk"),
         date_key(utc_date("START")).alias("date_key"),
         lower_trim("ENCOUNTERCLASS").alias("encounter_class"),
         F.col("ORGANIZATION").alias("organization"), F.col("PAYER").alias("payer"), F.col("CODE").alias("code"),
         F.col("BASE_ENCOUNTER_COST").alias("base_cost"), F.col("TOTAL_CLAIM_COST").alias("total_claim_cost"),
         F.col("PAYER_COVERAGE").alias("payer_coverage"), minutes.alias("duration_minutes"),
-    ), dim)
+    )
+
+
+def fact_encounters(latest_encounters: DataFrame, dim: DataFrame) -> DataFrame:
+    """Encounter-grain fact keyed to the patient and date dimensions; orphans go to the unknown member."""
+    return with_patient_key(encounter_rows(latest_encounters), dim)
 
 
 def medication_records(medications: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def fact_medications(medications: DataFrame, encounters: DataFrame, dim: DataFra
         _record_hash(record).alias("__a"), _record_hash(record[::-1]).alias("__b")).distinct().drop("__a", "__b")
     known = encounters.where(F.col("Id").isNotNull()).select(F.col("Id").alias("__enc")).distinct()
     m = m.join(known.withColumn("__known", F.lit(True)), m["encounter_id"] == F.col("__enc"), "left")
-    return _with_patient_key(m.select(
+    return with_patient_key(m.select(
         "encounter_id", F.coalesce("__known", F.lit(False)).alias("encounter_known"), "patient_sk", "date_key", "code",
         "dispenses", "base_cost", "total_cost", "payer_coverage"), dim)
 
