@@ -13,6 +13,7 @@ from vitalake.operators.disclosure import safe_groups
 from vitalake.plans import jobs, runs
 from vitalake.plans.erasure import erase_persons
 from vitalake.plans.evolving import ingest_evolving
+from vitalake.plans.gold import refresh_fact
 from vitalake.plans.loads import merge_new_loads, new_loads
 from vitalake.plans.silver import ENTITIES, curate_incremental, write_silver
 from vitalake.plans.storage import Lake
@@ -78,6 +79,16 @@ def test_erasure_covers_every_id_of_a_person(spark, tmp_path):
     assert lake.read("bronze_encounters").count() == 6
 
 
+def test_erasure_covers_facts_of_unknown_patients(spark, tmp_path):
+    lake, people = Lake(spark, str(tmp_path)), patients(spark, [{"Id": ID_A}])
+    visits = encounters(spark, [{"Id": "e1", "PATIENT": ID_B}, {"Id": "e2", "PATIENT": ID_A}])
+    for feed, rows in (("patients", people), ("encounters", visits), ("conditions", visits), ("medications", visits)):
+        lake.append(day(rows), f"bronze_{feed}", ["ingest_date"])
+    refresh_fact(spark, people, visits, str(tmp_path))
+    erase_persons(spark, str(tmp_path), spark.createDataFrame([(ID_B,)], "Id string"))
+    assert [r["encounter_id"] for r in lake.read("fact_encounters").collect()] == ["e2"]
+
+
 def test_withdrawn_files_leave_no_trace(spark, tmp_path):
     lake, faulty = Lake(spark, str(tmp_path)), {"source_file": "encounters_2024-09.csv", "delivered_at": when(9)}
     visits = encounters(spark, [{"Id": "e1", "PATIENT": "old"}, {"Id": "e1", "PATIENT": "wrong", **faulty}, {"Id": "e2", **faulty},

@@ -114,6 +114,8 @@ def fact_medications(medications: DataFrame, encounters: DataFrame, dim: DataFra
 
     Only the fact's own columns are shuffled: two 64-bit hashes of the whole
     record stand for the other columns where repeated records are collapsed.
+    Equal records have the same encounter, so they are collapsed where the
+    join with encounters has brought them together.
     """
     record = [c for c in medications.columns if c not in ("source_file", "delivered_at")]
     m = medications.select(
@@ -121,9 +123,9 @@ def fact_medications(medications: DataFrame, encounters: DataFrame, dim: DataFra
         date_key(utc_date("START")).alias("date_key"),
         F.col("CODE").alias("code"), F.col("DISPENSES").alias("dispenses"), F.col("BASE_COST").alias("base_cost"),
         F.col("TOTALCOST").alias("total_cost"), F.col("PAYER_COVERAGE").alias("payer_coverage"),
-        _record_hash(record).alias("__a"), _record_hash(record[::-1]).alias("__b")).distinct().drop("__a", "__b")
+        _record_hash(record).alias("__a"), _record_hash(record[::-1]).alias("__b"))
     known = encounters.where(F.col("Id").isNotNull()).select(F.col("Id").alias("__enc")).distinct()
-    m = m.join(known.withColumn("__known", F.lit(True)), m["encounter_id"] == F.col("__enc"), "left")
+    m = m.join(known.withColumn("__known", F.lit(True)), m["encounter_id"] == F.col("__enc"), "left").distinct()
     return with_patient_key(m.select(
         "encounter_id", F.coalesce("__known", F.lit(False)).alias("encounter_known"), "patient_sk", "date_key", "code",
         "dispenses", "base_cost", "total_cost", "payer_coverage"), dim)

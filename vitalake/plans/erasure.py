@@ -9,6 +9,7 @@ from vitalake.functions.keys import text_surrogate_key
 from vitalake.operators.graph import IDENTIFIER_COLUMNS, identity_links
 from vitalake.operators.versions import latest_per_key
 from vitalake.plans.bronze import bronze_table
+from vitalake.plans.gold import PATIENT_HASH
 from vitalake.plans.lineage import INGEST_DATE
 from vitalake.plans.storage import Lake
 from vitalake.session import saved
@@ -20,8 +21,10 @@ PATIENT_COLUMNS = {
     "quarantine_patients": "Id", "screened_patients": "Id", "patient_persons": "Id", "dim_patient": "patient_id",
     "fact_encounters_source": "PATIENT",
 }
-#: Facts know patients by surrogate key only.
+#: Facts know patients by surrogate key only; a refreshed one also keeps that of unknown patients.
 FACTS = ("fact_encounters", "fact_medications")
+#: Up to so many covered Ids are sent to all executors, so that no table is shuffled to find their rows.
+MOST_SENT = 500_000
 
 
 def covered_ids(requests: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,13 +60,17 @@ def erase_persons(spark: SparkSession, lake_root: str, requests: DataFrame) -> D
     lake = Lake(spark, lake_root)
     patients = lake.read(bronze_table("patients"))
     covered = saved(covered_ids(requests, identity_links(latest_per_key(patients, FEEDS["patients"].key))))
+    if covered.count() <= MOST_SENT:
+        covered = F.broadcast(covered)
     for table, column in PATIENT_COLUMNS.items():
         if lake.exists(table):
             lake.publish(_without(lake.read(table), covered, column), table, lake.progress(table))
     keys = covered.select(text_surrogate_key("Id").alias("Id"))
     for table in FACTS:
         if lake.exists(table):
-            lake.publish(_without(lake.read(table), keys, "patient_sk"), table, lake.progress(table))
+            fact = lake.read(table)
+            column = PATIENT_HASH if PATIENT_HASH in fact.columns else "patient_sk"
+            lake.publish(_without(fact, keys, column), table, lake.progress(table))
     counts = []
     for feed in sorted(FEEDS, key=lambda name: name == "patients"):
         table, held = bronze_table(feed), lake.read(bronze_table(feed))

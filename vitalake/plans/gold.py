@@ -31,13 +31,14 @@ def _check_surrogates(dim: DataFrame, key: str, natural: str) -> None:
 
 
 def build_star(spark: SparkSession, patients: DataFrame, encounters: DataFrame, medications: DataFrame,
-               lake_root: str) -> DataFrame:
+               lake_root: str, latest: DataFrame | None = None) -> DataFrame:
     """Write dim_patient, dim_date, fact_encounters and fact_medications; one row count per table.
 
     Each table is published on its own; the dimension is
     checked for surrogate-key collisions before anything is written, and the
     facts are written from the published dimension, so every fact key
-    resolves to a dimension row (or to the unknown member).
+    resolves to a dimension row (or to the unknown member).  `latest` holds
+    the latest version of every encounter, where silver has worked it out.
     """
     lake = Lake(spark, lake_root)
     dim = gold.dim_patient(clean_patients(patients))
@@ -45,7 +46,8 @@ def build_star(spark: SparkSession, patients: DataFrame, encounters: DataFrame,
     lake.publish(dim, "dim_patient")
     lake.publish(gold.dim_date(encounters.select("START").union(medications.select("START"))), "dim_date")
     dim = lake.read("dim_patient")
-    lake.publish(gold.fact_encounters(latest_per_key(encounters, ENCOUNTERS.key), dim), "fact_encounters")
+    latest = latest_per_key(encounters, ENCOUNTERS.key) if latest is None else latest
+    lake.publish(gold.fact_encounters(latest, dim), "fact_encounters")
     lake.publish(gold.fact_medications(medications, encounters, dim), "fact_medications")
     counts = [(t, lake.read(t).count()) for t in ("dim_patient", "dim_date", "fact_encounters", "fact_medications")]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
