@@ -122,6 +122,12 @@ def test_no_published_group_is_small(spark):
     assert safe_groups(rows, (("a", "b"), ()), ["cost"], least=18).count() == 0
 
 
+def test_new_delivery_needs_no_stored_files(spark, tmp_path):
+    lake, entity, batch = Lake(spark, str(tmp_path)), ENTITIES["patients"], patients(spark, [{"Id": ID_A}])
+    upsert_batch(lake, entity, batch, batch.limit(0))
+    assert [r["Id"] for r in lake.read(entity.table).collect()] == [ID_A]
+
+
 def test_late_file_of_a_delivery_replaces_its_rows(spark, tmp_path):
     """The second file holds the delivery's last row of A, which fails cleaning, so the version before it counts again; B has none left."""
     rows = [{"Id": ID_A, "BIRTHDATE": "1980-01-01", "CITY": "old", "source_file": "p1.csv", "delivered_at": when(2)},
