@@ -275,6 +275,20 @@ def test_toxic_and_poor_texts_score_higher(spark, docs, nothing):
     assert quality_model.quality_scores(docs, labels.limit(0), label="label").count() == docs.count()
 
 
+def test_few_texts_are_joined_with_the_candidates(spark, monkeypatch):
+    """All wanted rows are found, also without a key, and most others stay out before anything is shuffled."""
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS key", "xxhash64(id % 5000) AS text_hash", "repeat('word ', 20) AS text")
+    wanted = rows.where("key % 200 = 3 OR key IS NULL").select(F.struct("key", "text_hash").alias("one"))
+    names = {(r["one"]["key"], r["one"]["text_hash"]) for r in wanted.collect()}
+    found = similarity_join.possible_matches(rows, ["key", "text_hash"], wanted, ["one.key", "one.text_hash"])
+    got = [(r["key"], r["text_hash"]) for r in found.collect()]
+    assert len(names) == 101 and names <= set(got) and len(got) < 1_000 and found.columns == rows.columns
+    assert similarity_join.possible_matches(rows, ["key"], wanted.limit(0), ["one.key"]).count() == 0
+    monkeypatch.setattr(similarity_join, "MOST_BITS", 8)  # a map that is too small lets more rows pass, but loses none
+    assert names <= {(r["key"], r["text_hash"]) for r in similarity_join.possible_matches(
+        rows, ["key", "text_hash"], wanted, ["one.key", "one.text_hash"]).collect()}
+
+
 def test_sketches_reject_no_similar_pair():
     """Sets that differ in as many elements as the limit lets them, beside unlike ones, which are mostly told apart."""
     draw = np.random.default_rng(5)

@@ -15,7 +15,8 @@ elements, so this rejects no similar pair, and a sketch takes a fiftieth of
 its text.  The pairs that remain form candidate groups.  In each the sets
 are sorted by size and compared exactly in tiles of bounded size, of which
 only a spanning forest of the links leaves the task.  Equal sets are
-compared once, however many documents have them.
+compared once, however many documents have them.  Most texts are in no
+candidate group; a bitmap of those that are keeps the rest from being shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.llm.words import chunked, hashed_words, mix
@@ -45,6 +46,8 @@ BLOCK_SHINGLES = 1_000_000
 #: Documents of small groups that are compared in one call, and their shingles, on average.
 PACK = 2_000
 PACK_SHINGLES = 1_000_000
+#: Bits for each row that is looked for among the texts, bits at most (16 MB for an executor), and bits in one of Spark's bitmaps.
+BITS_A_ROW, MOST_BITS, BITMAP_BITS = 64, 1 << 27, 1 << 15
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -245,6 +248,23 @@ def _compared(width: int, percent: int):
     return run
 
 
+def possible_matches(rows: DataFrame, by: list[str], wanted: DataFrame, wanted_by: list[str]) -> DataFrame:
+    """The rows whose `by` columns `wanted` may hold: all that it does hold and few others, without a shuffle of `rows`.
+
+    Beyond two million wanted rows more and more others pass, up to all of them.
+    """
+    bits = min(max(BITS_A_ROW * wanted.count(), BITMAP_BITS), MOST_BITS)
+
+    def spot(columns: list[str]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(bits))
+
+    part, place = F.floor(F.col("__spot") / BITMAP_BITS), F.col("__spot") % BITMAP_BITS
+    maps = wanted.select(spot(wanted_by).alias("__spot")).groupBy(part.alias("__part")).agg(F.bitmap_construct_agg(place).alias("__map"))
+    byte = F.conv(F.hex(F.substring("__map", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("__spot", spot(by)).withColumn("__part", part)
+    return placed.join(F.broadcast(maps), "__part").where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Rows with the node of their shingle set, and for each linked node its component and links to other sets."""
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -270,7 +290,8 @@ def _groups(docs: DataFrame, key: str, text: str, width: int, percent: int) -> t
     # As a table of known size it is sent to the texts if it is small, so that they are not shuffled.
     work = saved(placed.withColumn("alone", alone).join(sides, ["component", "block"]).withColumn("pack", F.when(
         F.col("alone"), F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "tile_i", "tile_j"))))
-    texts = source.join(work, (source["text_hash"] == F.col("one.text_hash")) & source["key"].eqNullSafe(F.col("one.key")))
+    compared = possible_matches(source, ["key", "text_hash"], work, ["one.key", "one.text_hash"])
+    texts = compared.join(work, (compared["text_hash"] == F.col("one.text_hash")) & compared["key"].eqNullSafe(F.col("one.key")))
     found = saved(texts.select("pack", "component", "tile_i", "tile_j", "block", "node", "copies", "text").groupBy("pack").applyInPandas(
         _compared(width, percent), "node long, root long, links long"))
     linked = components(found.where("node <> root"), "node", "root")
@@ -309,9 +330,10 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     chosen = saved(kept.unionByName(wordless).select(F.col("key").alias("__key"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated")))
     hashed = docs.withColumn("__text_hash", F.xxhash64(text))
 
-    def rows(of: DataFrame) -> DataFrame:
-        return hashed.join(of, (F.col("__text_hash") == F.col("__hash")) & F.col(key).eqNullSafe(F.col("__key")))
+    def rows(of: DataFrame, among: DataFrame = hashed) -> DataFrame:
+        return among.join(of, (F.col("__text_hash") == F.col("__hash")) & F.col(key).eqNullSafe(F.col("__key")))
 
     turn = F.row_number().over(Window.partitionBy("__text_hash", key).orderBy("__hash"))
-    first = rows(chosen.where("__repeated")).withColumn("__turn", turn).where("__turn = 1")
+    repeated = chosen.where("__repeated")
+    first = rows(repeated, possible_matches(hashed, [key, "__text_hash"], repeated, ["__key", "__hash"])).withColumn("__turn", turn).where("__turn = 1")
     return rows(chosen.where("not __repeated")).select(*docs.columns).unionByName(first.select(*docs.columns))
